@@ -37,30 +37,51 @@ def parse_height(c) -> Column:
     return F.regexp_extract(_col(c), r"[0-9]+", 0).try_cast("int")
 
 
-def number_kind(c) -> Column:
-    """'integer', 'float', 'text' or 'null' for a cell's text, after trimming white space.
+def _with_trim(x: Column) -> Column:
+    return x.withField("t", trim_unicode(x["text"]))
 
-    Integers beyond 64 bits stay text. Thousands separators, '1_000', 'nan' and 'inf' are text.
-    """
-    t = trim_unicode(c)
-    return (
-        F.when(_col(c).isNull(), F.lit("null"))
-        .when(t.rlike(_INT_RE) & t.try_cast("bigint").isNotNull(), F.lit("integer"))
-        .when(t.rlike(_INT_RE), F.lit("text"))
-        .when(t.rlike(_FLOAT_RE), F.lit("float"))
+
+def _with_forms(x: Column) -> Column:
+    t = x["t"]
+    return (x.withField("int_form", t.rlike(_INT_RE)).withField("float_form", t.rlike(_FLOAT_RE))
+            .withField("long", t.try_cast("bigint")))
+
+
+def _with_kind(x: Column) -> Column:
+    return x.withField("kind", (
+        F.when(x["text"].isNull(), F.lit("null"))
+        .when(x["int_form"] & x["long"].isNotNull(), F.lit("integer"))
+        .when(x["int_form"], F.lit("text"))
+        .when(x["float_form"], F.lit("float"))
         .otherwise(F.lit("text"))
-    )
+    ))
+
+
+def _with_values(x: Column) -> Column:
+    k = x["kind"]
+    return (x.withField("as_long", F.when(k == "integer", x["long"]))
+            .withField("as_double", F.when(k == "float", x["t"].try_cast("double"))))
+
+
+def coerce_cells(cells: Column) -> Column:
+    """Number coercion over an array of structs with a ``text`` field.
+
+    Each struct gains ``kind`` ('integer', 'float', 'text' or 'null', decided after trimming
+    white space), ``as_long`` and ``as_double``. Integers beyond 64 bits stay text; thousands
+    separators, '1_000', 'nan' and 'inf' are text. The steps are chained ``transform`` calls so
+    every intermediate value is computed once per cell.
+    """
+    for step in (_with_trim, _with_forms, _with_kind, _with_values):
+        cells = F.transform(cells, step)
+    return F.transform(cells, lambda x: x.dropFields("t", "int_form", "float_form", "long"))
 
 
 def coerce_number(c) -> Column:
-    """A struct (kind, as_long, as_double, as_text) for a cell's text; see ``number_kind``."""
-    kind = number_kind(c)
-    t = trim_unicode(c)
+    """A struct (kind, as_long, as_double, as_text) for one text column; see ``coerce_cells``."""
+    one = F.get(coerce_cells(F.array(F.struct(_col(c).alias("text")))), 0)
     return F.struct(
-        kind.alias("kind"),
-        F.when(kind == "integer", t.try_cast("bigint")).alias("as_long"),
-        F.when(kind == "float", t.try_cast("double")).alias("as_double"),
-        F.when(kind == "text", _col(c)).alias("as_text"),
+        one["kind"].alias("kind"), one["as_long"].alias("as_long"), one["as_double"].alias("as_double"),
+        F.when(one["kind"] == "text", one["text"]).alias("as_text"),
     )
 
 
