@@ -41,13 +41,14 @@ def entity_info(entity: str, meta: Column) -> Column:
     return F.struct(X.page_title(F.lit(entity), meta).alias(field))
 
 
-def assemble_documents(facts: DataFrame, entity: str) -> DataFrame:
+def assemble_documents(facts: DataFrame, entity: str, by_path: bool = True) -> DataFrame:
     """One document per page of ``entity``: url, page_id, _id, type, info and stats.
 
     Stats are a struct of categories, each an array of row maps (header -> variant cell);
-    a missing table gives null and a table without kept rows an empty array.
+    a missing table gives null and a table without kept rows an empty array. With
+    ``by_path`` false every page is taken as ``entity`` (pages reached by a crawl).
     """
-    pages = facts.where(F.col("path").rlike(PAGE_RE[entity]))
+    pages = facts.where(F.col("path").rlike(PAGE_RE[entity])) if by_path else facts
     staged = pages.select(
         "url", "page_id", "path", "meta",
         X.category_rows(entity, X.mark_tables(F.lit(entity), F.col("tables"))).alias("cats"),
