@@ -167,3 +167,126 @@ def check_player_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("table", "id", "Season", "n")
 
 
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------
+
+# Unicode white space as Java's (?U)\s sees it, for DuckDB regular expressions.
+_WS = r"[\s\p{Z}\x{0B}\x{85}]"
+
+STD_ROWS_SQL = """
+SELECT s."Season" AS Season, s."Age" AS Age, s."Squad" AS Squad, s."Country" AS Country, s."Comp" AS Comp,
+       s."LgRank" AS LgRank, s."MP" AS MP, s."Starts" AS Starts, s."Min" AS Min, s."90s" AS n90s,
+       s."Gls" AS Gls, s."Ast" AS Ast, s."G+A" AS G_A, s."G-PK" AS G_PK, s."PK" AS PK, s."PKatt" AS PKatt,
+       s."CrdY" AS CrdY, s."CrdR" AS CrdR, s."xG" AS xG, s."npxG" AS npxG, s."xAG" AS xAG,
+       _id AS PlayerID, info."ShortName" AS PlayerName
+FROM player_docs, UNNEST(stats.std) AS u(s)
+"""
+
+PLAYER_INFO_SQL = """
+SELECT info."ShortName" AS ShortName, info."FullName" AS FullName, info."Position" AS "Position",
+       info."Height" AS Height, info."Weight" AS Weight, info."Footed" AS Footed, info."DOB" AS DOB,
+       info."Nationality" AS Nationality, info."Club" AS Club, _id AS PlayerID
+FROM player_docs
+"""
+
+DOCUMENT_SUMMARY_SQL = """
+SELECT _id, type, info."ShortName" AS ShortName,
+       CAST((stats.std IS NOT NULL)::INT + (stats.shooting IS NOT NULL)::INT + (stats.passing IS NOT NULL)::INT
+          + (stats.pass_type IS NOT NULL)::INT + (stats.goal_shot_creation IS NOT NULL)::INT
+          + (stats.defensive IS NOT NULL)::INT + (stats.possession IS NOT NULL)::INT
+          + (stats.playing_time IS NOT NULL)::INT + (stats.miscellaneous IS NOT NULL)::INT
+          + (stats.goalkeeping IS NOT NULL)::INT + (stats.adv_goalkeeping IS NOT NULL)::INT AS INT) AS categories,
+       CAST(len(stats.std) AS INT) AS std_rows
+FROM player_docs
+"""
+
+CATEGORY_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS category, count(*) FILTER (WHERE len(stats.{c}) > 0) AS documents, "
+    f"CAST(coalesce(sum(len(stats.{c})), 0) AS BIGINT) AS rows, "
+    f"count(*) FILTER (WHERE len(stats.{c}) > 0) > 0 AS kept FROM player_docs"
+    for c in PLAYER_CATEGORIES
+)
+
+NAMES_WITHOUT_WHITE_SPACE_SQL = f"""
+SELECT _id, regexp_replace(info."ShortName", '{_WS}', '', 'g') AS short_name FROM player_docs
+"""
+
+HEIGHTS_SQL = """
+SELECT _id, TRY_CAST(NULLIF(regexp_extract(info."Height", '[0-9]+'), '') AS INTEGER) AS height FROM player_docs
+"""
+
+POSITIONS_SQL = f"""
+SELECT _id, regexp_replace(regexp_replace(replace(info."Position", '▪', ''), '^{_WS}+', ''), '{_WS}+$', '')
+       AS "position"
+FROM player_docs
+"""
+
+FIRST_DOCUMENTS_SQL = """
+SELECT _id, info."ShortName" AS ShortName, CAST(coalesce(len(stats.std), 0) AS INT) AS std_rows
+FROM player_docs ORDER BY _id LIMIT 20
+"""
+
+POSITIONS_IN_ID_ORDER_SQL = """
+SELECT _id, CAST(row_number() OVER (ORDER BY _id) - 1 AS BIGINT) AS "position" FROM player_docs
+"""
+
+CHUNKS_SQL = """
+SELECT _id, CAST(p // 10 AS BIGINT) AS chunk_no, CAST(p % 10 AS INT) AS pos_in_chunk
+FROM (SELECT _id, row_number() OVER (ORDER BY _id) - 1 AS p FROM player_docs)
+"""
+
+COLLECTION_COUNTS_SQL = """
+SELECT 'player' AS collection, count(*) AS n FROM player_docs
+UNION ALL SELECT 'club', count(*) FROM club_docs
+UNION ALL SELECT 'league', count(*) FROM league_docs
+"""
+
+GOALKEEPERS_SQL = """
+SELECT _id, info."ShortName" AS ShortName, CAST(len(stats.goalkeeping) AS INT) AS gk_rows
+FROM player_docs WHERE len(stats.goalkeeping) > 0
+"""
+
+TYPED_STD_SQL = f"""
+SELECT _id AS PlayerID, info."ShortName" AS PlayerName, s."Season" AS Season, s."Squad" AS Squad,
+       s."Comp" AS Comp, s."MP" AS MP, s."Starts" AS Starts,
+       CASE WHEN regexp_full_match(t, '([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]+)')
+            THEN TRY_CAST(replace(t, ',', '') AS BIGINT) END AS Min,
+       s."Gls" AS Gls, s."Ast" AS Ast, s."xG" AS xG
+FROM (SELECT *, regexp_replace(regexp_replace(s."Min", '^{_WS}+', ''), '{_WS}+$', '') AS t
+      FROM player_docs, UNNEST(stats.std) AS u(s))
+"""
+
+REPEATED_KEYS_SQL = "\nUNION ALL\n".join(
+    ["SELECT 'info.player' AS \"table\", _id AS id, CAST(NULL AS VARCHAR) AS Season, count(*) AS n "
+     "FROM player_docs GROUP BY _id HAVING count(*) > 1"]
+    + [f"SELECT 'player_stats.{c}', _id, s.\"Season\", count(*) FROM player_docs, UNNEST(stats.{c}) AS u(s) "
+       f"GROUP BY _id, s.\"Season\" HAVING count(*) > 1" for c in PLAYER_CATEGORIES]
+)
+
+TRIMMED_INFO_SQL = "SELECT " + ", ".join(
+    f"regexp_replace(regexp_replace(info.\"{f}\", '^{_WS}+', ''), '{_WS}+$', '') AS \"{f}\""
+    for f in ["ShortName", "FullName", "Position", "Height", "Weight", "Footed", "DOB", "Nationality", "Club"]
+) + ", _id AS PlayerID FROM player_docs"
+
+STD_CELL_KINDS_SQL = f"""
+WITH cells AS (
+  SELECT _id AS PlayerID, CAST(i - 1 AS INT) AS idx, f.field, f.v,
+         regexp_replace(regexp_replace(f.v, '^{_WS}+', ''), '{_WS}+$', '') AS t
+  FROM player_docs, UNNEST(stats.std) WITH ORDINALITY AS u(s, i),
+       UNNEST([{{'field': 'Season', 'v': s."Season"}}, {{'field': 'LgRank', 'v': s."LgRank"}},
+               {{'field': 'Min', 'v': s."Min"}}]) AS w(f)
+), kinds AS (
+  SELECT *, CASE WHEN v IS NULL THEN 'null'
+                 WHEN regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL THEN 'integer'
+                 WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN 'text'
+                 WHEN regexp_full_match(t, '[+-]?([0-9]+\\.[0-9]*|\\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?') THEN 'float'
+                 ELSE 'text' END AS kind
+  FROM cells
+)
+SELECT PlayerID, idx, field, kind,
+       CASE WHEN kind = 'integer' THEN CAST(t AS BIGINT) END AS as_long,
+       CASE WHEN kind = 'float' THEN CAST(t AS DOUBLE) END AS as_double,
+       CASE WHEN kind = 'text' THEN v END AS as_text
+FROM kinds
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.html import parse_pages
+from statloom.functions.urls import absolute_url
 from statloom.operators import extract as X
 from statloom.operators.entities import (
     CATEGORIES, CLUB_PAGE_RE, LEAGUE_PAGE_RE, PLAYER_PAGE_RE,
@@ -192,3 +193,10 @@ def headers_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
         X.pick(c, "G+A").alias("G_A"), X.pick(c, "Gls2").alias("Gls2"), X.pick(c, "Ast2").alias("Ast2"),
         X.pick(c, "G+A2").alias("G_A2"),
     )
+
+
+def roster_player_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player links of roster pages as absolute URLs with one slash after the site root."""
+    facts = parsed_pages(spark, data_dir, F.col("path").contains("/roster/"))
+    links = X.extract_links(facts).where(F.col("region") == "h2")
+    return links.select("page_id", "pos", "href", absolute_url(F.col("href")).alias("url"))

@@ -73,3 +73,61 @@ def start_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current page of each start URL row."""
     pages = current_pages(read_table(spark, data_dir, "web_pages"), with_html=False)
     return scan_pages(start_urls(spark, data_dir), pages)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) --------------------------
+
+_PATH = r"regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)?([^?#]*)', 1)"
+
+LINK_IDS_SQL = f"""
+SELECT url, path, CASE WHEN starts_with(path, '/en/') THEN string_split(path, '/')[4] ELSE path END AS link_id
+FROM (SELECT DISTINCT url, {_PATH} AS path FROM web_pages)
+"""
+
+ENTITY_IDS_SQL = f"""
+SELECT url, CASE WHEN p > 0 THEN segs[p + 1] END AS entity_id
+FROM (SELECT url, segs, list_position(segs, 'players') AS p
+      FROM (SELECT DISTINCT url, string_split({_PATH}, '/') AS segs FROM web_pages))
+"""
+
+DOMAINS_SQL = """
+SELECT url, host, coalesce(host = 'statbase.example' OR ends_with(host, '.statbase.example'), false) AS allowed
+FROM (SELECT DISTINCT url, CASE WHEN contains(url, '://') THEN lower(regexp_extract(url, '://([^/?#:]*)', 1)) END
+      AS host FROM web_pages)
+"""
+
+_CANONICAL = """
+CASE WHEN strpos(nf, '?') > 0
+          AND len(list_filter(string_split(substr(nf, strpos(nf, '?') + 1), '&'), lambda x: x <> '')) > 0
+     THEN substr(nf, 1, strpos(nf, '?') - 1) || '?'
+          || array_to_string(list_sort(list_filter(string_split(substr(nf, strpos(nf, '?') + 1), '&'),
+                                                   lambda x: x <> '')), '&')
+     WHEN strpos(nf, '?') > 0 THEN substr(nf, 1, strpos(nf, '?') - 1)
+     ELSE nf END
+"""
+
+CANONICAL_URL_COUNTS_SQL = f"""
+SELECT {_CANONICAL} AS canonical_url, count(*) AS n_rows
+FROM (SELECT split_part(url, '#', 1) AS nf FROM web_pages) GROUP BY 1
+"""
+
+LATEST_CANONICAL_FETCH_SQL = f"""
+SELECT canonical_url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at) AS fetched_at,
+       count(*) AS n_fetches
+FROM (SELECT page_id, fetched_at, {_CANONICAL} AS canonical_url
+      FROM (SELECT *, split_part(url, '#', 1) AS nf FROM web_pages WHERE http_status = 200 AND html IS NOT NULL))
+GROUP BY canonical_url
+"""
+
+START_PAGES_SQL = r"""
+WITH cur AS (
+  SELECT url, page_id, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM web_pages WHERE http_status = 200 AND html IS NOT NULL) WHERE rn = 1
+)
+SELECT s.start_id, s.spider, s.url, c.page_id, c.fetched_at
+FROM (SELECT start_id, spider,
+             regexp_replace(regexp_replace(url, '^[\s\p{Z}\x{0B}\x{85}]+', ''), '[\s\p{Z}\x{0B}\x{85}]+$', '') AS url
+      FROM start_urls) s
+JOIN cur c ON c.url = s.url
+"""
