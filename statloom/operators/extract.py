@@ -19,7 +19,7 @@ from statloom.operators.entities import (
     LEAGUE_TABLE_IDS, PLAYER_PAGE_RE, PLAYER_TABLE_IDS,
 )
 
-_HDR = [F.lit(c) for c in HEADER_ROW_CLASSES]
+
 
 
 def page_entity(path) -> Column:
@@ -144,7 +144,7 @@ def table_category(entity: Column, table_id: Column) -> Column:
 
 
 def is_header_class(c: Column) -> Column:
-    return F.coalesce(c.isin(*_HDR), F.lit(False))
+    return F.coalesce(c.isin(*HEADER_ROW_CLASSES), F.lit(False))
 
 
 def _cell_dropped(c: Column) -> Column:
