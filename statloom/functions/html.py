@@ -375,14 +375,18 @@ _ARROW_FACTS = [
 ]
 
 
-def parse_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, keep: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add the page facts of each row's ``html`` (which is dropped) to ``pages``.
 
-    Runs as one Arrow-batched Python pass per partition; nothing is shuffled. ``keep`` names
-    the other columns to carry through (all but ``html`` by default).
+    Parsing is Python work of about a megabyte per second per core, so the pages are first
+    spread round-robin over ``partitions`` tasks (``spark.sql.shuffle.partitions`` by default):
+    a byte-sized split would put thousands of pages in one task. The shuffle moves each page
+    once and costs far less than parsing it. ``keep`` names the other columns to carry
+    through (all but ``html`` by default).
     """
     keep = keep or [c for c in pages.columns if c != "html"]
-    in_df = pages.select(*keep, "html")
+    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_df = pages.select(*keep, "html").repartition(n)
     key_fields = [f for f in in_df.schema.fields if f.name in keep]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
     out_ddl = f"{key_ddl}, {FACTS_DDL}"

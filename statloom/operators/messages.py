@@ -48,7 +48,13 @@ def string_field(v: Column, field: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(_json_kind(v).startswith("OBJECT"), F.lit(False))
+    """True when a variant holds a JSON object (a shallow cast, not a walk of the document)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
+def starts_with_json(text: Column, char: str) -> Column:
+    """True when JSON text begins (after JSON white space) with ``char``: '{' or '['."""
+    return F.coalesce(text.rlike("^[ \\t\\n\\r]*\\" + char), F.lit(False))
 
 
 def with_validation(records: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def with_validation(records: DataFrame) -> DataFrame:
     """
     v = json_value(F.col("value"))
     df = records.withColumn("doc", v)
-    obj = is_object(F.col("doc"))
+    obj = F.col("doc").isNotNull() & starts_with_json(F.col("value").cast("string"), "{")
     _id = F.when(obj, string_field(F.col("doc"), "_id"))
     typ = F.when(obj, string_field(F.col("doc"), "type"))
     df = df.withColumn("_id", _id).withColumn("type", typ)
@@ -116,7 +122,7 @@ def decode_items(records: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, pos, ok, _id, type, info_fields, stats_arrays, item.
     """
     df = distinct_records(records).withColumn("v", json_value(F.col("value")))
-    is_array = F.coalesce(_json_kind(F.col("v")).startswith("ARRAY"), F.lit(False))
+    is_array = F.col("v").isNotNull() & starts_with_json(F.col("value").cast("string"), "[")
     items = F.when(is_array, F.try_variant_get(F.col("v"), "$", "array<variant>")).otherwise(F.array(F.col("v")))
     df = df.select(*RECORD_KEY, F.posexplode(items).alias("pos", "item"))
     item = F.col("item")

@@ -23,32 +23,22 @@ def _is_number(kind: Column) -> Column:
     return _is_integer(kind) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
 
 
-def _object_entries(text: Column) -> Column:
-    """(pos, key, kind) of each key of a JSON object's text, in written order."""
-    keys = F.json_object_keys(text)
-    values = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    return F.transform(keys, lambda k, i: F.struct(
-        i.alias("pos"), k.alias("key"), F.schema_of_variant(F.element_at(values, k)).alias("kind"),
-    ))
-
-
 def column_entries(docs: DataFrame, text_col: str = "json") -> DataFrame:
     """One row per key occurrence: category ('info' or a stats category), pos, key, kind.
 
-    Only arrays of objects count as categories; other elements are skipped.
+    Only objects count: the info object and the object elements of stats arrays. Each object
+    is parsed once into a map, then its keys are exploded in written order.
     """
     text = F.col(text_col)
-    info = F.get_json_object(text, "$.info")
-    info_rows = docs.select(F.lit("info").alias("category"), F.explode(
-        F.when(F.coalesce(F.try_parse_json(info).isNotNull() & F.schema_of_variant(F.try_parse_json(info))
-                          .startswith("OBJECT"), F.lit(False)), _object_entries(info))
-    ).alias("e"))
+    info = docs.select(F.lit("info").alias("category"), F.get_json_object(text, "$.info").alias("obj"))
     cats = docs.select(F.explode(F.from_json(F.get_json_object(text, "$.stats"), "map<string,string>"))
                        .alias("category", "arr"))
-    elems = cats.select("category", F.explode(F.from_json("arr", "array<string>")).alias("elem"))
-    elems = elems.where(F.coalesce(F.schema_of_variant(F.try_parse_json("elem")).startswith("OBJECT"), F.lit(False)))
-    stat_rows = elems.select("category", F.explode(_object_entries(F.col("elem"))).alias("e"))
-    return info_rows.unionByName(stat_rows).select("category", "e.pos", "e.key", "e.kind")
+    elems = cats.select("category", F.explode(F.from_json("arr", "array<string>")).alias("obj"))
+    objs = info.unionByName(elems).select(
+        "category", "obj", F.try_variant_get(F.try_parse_json("obj"), "$", "map<string,variant>").alias("vals"))
+    keyed = objs.where(F.col("vals").isNotNull()).select(
+        "category", "vals", F.posexplode(F.json_object_keys("obj")).alias("pos", "key"))
+    return keyed.select("category", "pos", "key", F.schema_of_variant(F.element_at("vals", F.col("key"))).alias("kind"))
 
 
 def discover_schema(docs: DataFrame, text_col: str = "json") -> DataFrame:
