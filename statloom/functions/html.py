@@ -267,7 +267,7 @@ def _meta(root):
         strongs = p.elements("strong")
         pspans = p.elements("span")
         births = [s.get("data-birth") for s in pspans if s.get("data-birth") is not None]
-        links = [a.get("href") for a in p.elements("a") if a.get("href") is not None]
+        links = [a.get("href") for a in p.elements("a")]
         paras.append({
             "has_strong": bool(strongs),
             "strong": _first_direct_text(strongs),

@@ -46,7 +46,8 @@ def assemble_documents(facts: DataFrame, entity: str, by_path: bool = True) -> D
     """One document per page of ``entity``: url, page_id, _id, type, info and stats.
 
     Stats are a struct of categories, each an array of row maps (header -> variant cell);
-    a missing table gives null and a table without kept rows an empty array. With
+    a missing table gives null and a table without kept rows an empty array. ``tables_found``
+    counts the stats tables the page has (several can feed one category). With
     ``by_path`` false every page is taken as ``entity`` (pages reached by a crawl).
     """
     pages = facts.where(F.col("path").rlike(PAGE_RE[entity])) if by_path else facts
@@ -57,6 +58,7 @@ def assemble_documents(facts: DataFrame, entity: str, by_path: bool = True) -> D
     return staged.select(
         "url", "page_id", X.document_key(entity, F.col("path")).alias("_id"), F.lit(entity).alias("type"),
         entity_info(entity, F.col("meta")).alias("info"), X.stats_struct(entity, F.col("cats")).alias("stats"),
+        F.size("cats").cast("int").alias("tables_found"),
     )
 
 
