@@ -82,6 +82,17 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("#root", {}, None)
         self.stack = [self.root]
+        self.by_tag: dict[str, list] = {}
+        self.by_id: dict[str, _Node] = {}
+
+    def _add(self, tag, attrs):
+        node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
+        self.stack[-1].children.append(node)
+        self.by_tag.setdefault(tag, []).append(node)
+        ident = node.attrs.get("id")
+        if ident is not None and ident not in self.by_id:
+            self.by_id[ident] = node
+        return node
 
     # -- tree helpers -------------------------------------------------------------------
     def _open_index(self, tags, stop):
@@ -121,15 +132,13 @@ class _TreeBuilder(HTMLParser):
     # -- parser callbacks ---------------------------------------------------------------
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)
-        node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        node = self._add(tag, attrs)
         if tag not in _VOID:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
         self._close_implied(tag)
-        node = _Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag in _VOID:
@@ -151,15 +160,19 @@ class _TreeBuilder(HTMLParser):
             parent.children.append(data)
 
 
-def parse_tree(html: str) -> _Node:
-    """Parse markup into a light element tree (comments dropped, entities decoded)."""
+def parse_tree(html: str) -> _TreeBuilder:
+    """Parse markup into a light element tree (comments dropped, entities decoded).
+
+    The result holds ``root``, ``by_tag`` (elements of each tag in document order) and
+    ``by_id`` (the first element with each id).
+    """
     b = _TreeBuilder()
     try:
         b.feed(html)
         b.close()
     except Exception:
         pass
-    return b.root
+    return b
 
 
 # -- fact extraction --------------------------------------------------------------------
@@ -168,22 +181,6 @@ def _classes(node):
     return (node.get("class") or "").split()
 
 
-def _first_class(node):
-    """The class attribute of the node or, failing that, of its first descendant having one."""
-    for n in node.iter():
-        c = n.get("class")
-        if c is not None:
-            return c
-    return None
-
-
-def _first_href(node):
-    for n in node.iter():
-        if n.tag == "a" and n.get("href") is not None:
-            return n.get("href")
-    return None
-
-
 def _first_direct_text(nodes):
     for n in nodes:
         for t in n.texts():
@@ -198,11 +195,11 @@ def _ancestors(node):
         p = p.parent
 
 
-def _links(root):
+def _links(tree):
     regions = {r: [] for r in _LINK_REGIONS}
     hrefs = []
-    for a in root.iter():
-        if a.tag != "a" or a.get("href") is None:
+    for a in tree.by_tag.get("a", []):
+        if a.get("href") is None:
             continue
         href = a.get("href")
         hrefs.append(href)
@@ -226,11 +223,9 @@ def _links(root):
     return links, hrefs
 
 
-def _index_entries(root):
+def _index_entries(tree):
     out = []
-    for p in root.iter():
-        if p.tag != "p":
-            continue
+    for p in tree.by_tag.get("p", []):
         if not any("section_content" in _classes(x) for x in _ancestors(p)):
             continue
         first_a = next((n for n in p.iter() if n.tag == "a"), None)
@@ -244,8 +239,8 @@ def _index_entries(root):
     return out
 
 
-def _meta_block(root):
-    meta = next((n for n in root.iter() if n.get("id") == "meta"), None)
+def _meta_block(tree):
+    meta = tree.by_id.get("meta")
     if meta is None:
         return None
     divs = meta.elements("div")
@@ -256,8 +251,8 @@ def _meta_block(root):
     return divs[0]
 
 
-def _meta(root):
-    block = _meta_block(root)
+def _meta(tree):
+    block = _meta_block(tree)
     if block is None:
         return None
     h1s = [n for n in block.iter() if n.tag == "h1"]
@@ -284,12 +279,31 @@ def _meta(root):
     }
 
 
-def _tables(root):
+def _cell(c):
+    """One table cell: tag, first text node, first link href, whether it holds a link, and
+    the first class attribute on it or a descendant (one walk of the cell)."""
+    href, has_a, css = None, False, None
+    for n in c.iter():
+        if css is None:
+            css = n.get("class")
+        if n.tag == "a":
+            has_a = True
+            if href is None:
+                href = n.get("href")
+    return {"tag": c.tag, "text": c.first_text(), "href": href, "has_a": has_a, "css_class": css}
+
+
+def _tables(tree):
     out = []
-    for t in root.iter():
-        if t.tag != "table" or t.get("id") is None:
+    for t in tree.by_tag.get("table", []):
+        if t.get("id") is None:
             continue
-        heads = [n for n in t.iter() if n.tag == "thead"]
+        heads, bodies = [], []
+        for n in t.iter():
+            if n.tag == "thead":
+                heads.append(n)
+            elif n.tag == "tbody":
+                bodies.append(n)
         headers = []
         if heads:
             trs = heads[0].elements("tr")
@@ -300,20 +314,12 @@ def _tables(root):
                     txt = th.first_text()
                     headers.append(txt if txt else f"col_{i}")
         rows = []
-        for body in (n for n in t.iter() if n.tag == "tbody"):
+        for body in bodies:
             for tr in body.elements("tr"):
                 cells = []
                 for c in tr.children:
-                    if not isinstance(c, _Node) or c.tag not in _CELL:
-                        continue
-                    has_a = any(n.tag == "a" for n in c.iter())
-                    cells.append({
-                        "tag": c.tag,
-                        "text": c.first_text(),
-                        "href": _first_href(c),
-                        "has_a": has_a,
-                        "css_class": _first_class(c),
-                    })
+                    if isinstance(c, _Node) and c.tag in _CELL:
+                        cells.append(_cell(c))
                 rows.append({"row_class": tr.get("class"), "row_id": tr.get("id"), "cells": cells})
         out.append({"table_id": t.get("id"), "headers": headers, "rows": rows})
     return out
@@ -323,15 +329,15 @@ def page_facts(html: str | None) -> dict:
     """All facts the jobs read from one page."""
     if html is None:
         return {"ok": False, "links": [], "hrefs": [], "entries": [], "meta": None, "tables": []}
-    root = parse_tree(html)
-    links, hrefs = _links(root)
+    tree = parse_tree(html)
+    links, hrefs = _links(tree)
     return {
         "ok": True,
         "links": links,
         "hrefs": hrefs,
-        "entries": _index_entries(root),
-        "meta": _meta(root),
-        "tables": _tables(root),
+        "entries": _index_entries(tree),
+        "meta": _meta(tree),
+        "tables": _tables(tree),
     }
 
 
