@@ -82,9 +82,17 @@ def docs_topic(records: DataFrame) -> DataFrame:
     return records.where(F.col("topic") == DOCS_TOPIC)
 
 
+def checked_records(records: DataFrame) -> DataFrame:
+    """Crawler-topic records, copies counted once, with doc, _id, type and reason."""
+    return with_validation(distinct_records(docs_topic(records)))
+
+
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) records of the crawler topic, copies counted once."""
-    checked = with_validation(distinct_records(docs_topic(records)))
+    return split_checked(checked_records(records))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("reason").isNull()), checked.where(F.col("reason").isNotNull())
 
 

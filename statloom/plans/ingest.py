@@ -23,12 +23,16 @@ def updated_collection(spark: SparkSession, data_dir: str, entity: str, out: str
     """The stored collection with the topic applied (last valid version per _id replaces the
     document whole), written under ``out`` in open form and read back. Bad records are
     quarantined under ``out/quarantine``."""
-    accepted, rejected = M.split_records(read_table(spark, data_dir, "doc_messages"))
-    rejected.select(*M.RECORD_KEY, "timestamp", "reason", "value").write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    rows = snapshot_rows(read_collection(spark, data_dir, entity), entity).unionByName(
-        message_rows(accepted.where(F.col("type") == entity)))
-    resolve(rows).write.mode("overwrite").parquet(f"{out}/collection_{entity}")
+    checked = M.checked_records(read_table(spark, data_dir, "doc_messages")).persist()
+    try:
+        accepted, rejected = M.split_checked(checked)
+        rejected.select(*M.RECORD_KEY, "timestamp", "reason", "value").write.mode("overwrite").parquet(
+            f"{out}/quarantine")
+        rows = snapshot_rows(read_collection(spark, data_dir, entity), entity).unionByName(
+            message_rows(accepted.where(F.col("type") == entity)))
+        resolve(rows).write.mode("overwrite").parquet(f"{out}/collection_{entity}")
+    finally:
+        checked.unpersist()
     return spark.read.parquet(f"{out}/collection_{entity}")
 
 
