@@ -7,8 +7,6 @@ code generation and needs no shuffle: a page's tables, rows and cells never leav
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

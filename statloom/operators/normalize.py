@@ -104,7 +104,3 @@ def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
         df.groupBy(*keys).count().where("count > 1")
         .select(F.lit(table).alias("table"), *[F.col(k) for k in keys], F.col("count").alias("n"))
     )
-
-
-def typed_column(c: Column, type_name: str) -> Column:
-    return c.cast(type_name)

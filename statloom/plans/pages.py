@@ -144,7 +144,7 @@ def _category_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_category_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stats table of player, club and league pages with its category."""
-    return _category_tables(spark, data_dir).select("page_id", "entity", "category", "table_id")
+    return X.select_category_tables(parsed_pages(spark, data_dir, X.page_entity("path").isNotNull()))
 
 
 def extract_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,10 @@ def test_topic_stream_keeps_copies(spark):
     got = streams.stream_topic(spark, data_dir("sf0.001"), out=scratch())
     recs = read_table(spark, data_dir("sf0.001"), "doc_messages").where(F.col("topic") == "statbase.docs")
     assert got.count() == recs.count()
+
+
+def test_collection_stream_equals_batch(spark):
+    got = streams.stream_collection(spark, data_dir("odd"), out=scratch())
+    batch = read_table(spark, data_dir("odd"), "player_docs")
+    assert got.columns == batch.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, batch.collect()))
