@@ -152,7 +152,7 @@ def _cell_dropped(c: Column) -> Column:
 def _row_dropped(entity: Column, r: Column) -> Column:
     return (
         is_header_class(r["row_class"])
-        | F.forall(r["cells"], _cell_dropped)
+        | ((F.size(r["cells"]) > 0) & F.forall(r["cells"], _cell_dropped))
         | ((entity == "player") & ~F.coalesce(r["row_id"] == "stats", F.lit(False)))
     )
 

@@ -71,7 +71,7 @@ def test_profiles(spark, scale):
 def kept_rows(table, player):
     out = []
     for i, r in enumerate(table["rows"]):
-        if r["row_class"] in HDR or all(c["css_class"] in HDR for c in r["cells"]):
+        if r["row_class"] in HDR or (r["cells"] and all(c["css_class"] in HDR for c in r["cells"])):
             continue
         if player and r["row_id"] != "stats":
             continue
