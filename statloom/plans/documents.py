@@ -169,6 +169,25 @@ def check_player_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career totals per player from the standard stats rows: seasons played (distinct
+    non-null Season), matches, minutes (thousands separators read), goals and assists.
+
+    One grouped aggregation with map-side partial sums, so a player with very many rows is
+    reduced before the shuffle. Players without standard rows do not appear.
+    """
+    rows = norm.unnest_stats(players(spark, data_dir), "std")
+    return rows.groupBy("PlayerID").agg(
+        F.first("PlayerName", ignorenulls=True).alias("PlayerName"),
+        F.count_distinct("Season").alias("seasons"),
+        F.count(F.lit(1)).alias("stat_rows"),
+        F.sum("MP").alias("MP"),
+        F.sum(parse_grouped_integer("Min")).alias("Min"),
+        F.sum("Gls").alias("Gls"),
+        F.sum("Ast").alias("Ast"),
+    )
+
+
 # -- reference SQL (DuckDB, tables as views under their names) --------------------------
 
 # Unicode white space as Java's (?U)\s sees it, for DuckDB regular expressions.
@@ -290,3 +309,14 @@ SELECT PlayerID, idx, field, kind,
        CASE WHEN kind = 'text' THEN v END AS as_text
 FROM kinds
 """
+
+CAREER_TOTALS_SQL = f"""
+SELECT _id AS PlayerID, any_value(info."ShortName") AS PlayerName, count(DISTINCT s."Season") AS seasons,
+       count(*) AS stat_rows, CAST(sum(s."MP") AS BIGINT) AS MP,
+       CAST(sum(CASE WHEN regexp_full_match(t, '([0-9]{{1,3}}(,[0-9]{{3}})+|[0-9]+)')
+                     THEN TRY_CAST(replace(t, ',', '') AS BIGINT) END) AS BIGINT) AS Min,
+       CAST(sum(s."Gls") AS BIGINT) AS Gls, CAST(sum(s."Ast") AS BIGINT) AS Ast
+FROM (SELECT *, regexp_replace(regexp_replace(s."Min", '^{_WS}+', ''), '{_WS}+$', '') AS t
+      FROM player_docs, UNNEST(stats.std) AS u(s))
+GROUP BY _id
+"""
