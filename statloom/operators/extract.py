@@ -258,22 +258,28 @@ def resolve_cell_values(tables: DataFrame) -> DataFrame:
 
 # -- repeated headers -------------------------------------------------------------------
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable, so references
+    inside nested lambdas read the variable instead of re-evaluating the expression."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _occurrence(cells: Column) -> Column:
-    """Each cell with k, the number of earlier cells in the row sharing its header."""
-    indexed = F.transform(cells, lambda c, i: F.struct(c["header"].alias("h"), i.alias("i")))
-    return F.transform(cells, lambda c, i: F.struct(
+    """Each cell with k, the number of earlier cells in the row sharing its header, and
+    later, the number of later ones."""
+    return _let(cells, lambda cs: F.transform(cs, lambda c, i: F.struct(
         c.alias("c"),
-        F.size(F.filter(indexed, lambda y: (y["i"] < i) & (y["h"] == c["header"]))).alias("k"),
-        F.size(F.filter(indexed, lambda y: (y["i"] > i) & (y["h"] == c["header"]))).alias("later"),
-    ))
+        F.size(F.filter(F.slice(cs, 1, i), lambda p: p["header"] == c["header"])).alias("k"),
+        F.size(F.filter(F.slice(cs, i + 2, F.size(cs)), lambda p: p["header"] == c["header"])).alias("later"),
+    )))
 
 
 def apply_header_rule(cells: Column, rule: str) -> Column:
     """Resolve repeated headers in one row's cells.
 
     'first' keeps the leftmost cell of each header, 'last' the rightmost, and 'suffix' keeps
-    every cell, appending k '2's to the k-th repeat (G, G2, G22). Returns cells with a
-    unique ``header``.
+    every cell, appending k '2's to the k-th repeat (G, G2, G22) and again where that meets a
+    real header of the same name. Returns cells with a unique ``header``.
     """
     occ = _occurrence(cells)
     if rule == "first":
@@ -281,8 +287,13 @@ def apply_header_rule(cells: Column, rule: str) -> Column:
     if rule == "last":
         return F.transform(F.filter(occ, lambda o: o["later"] == 0), lambda o: o["c"])
     if rule == "suffix":
-        return F.transform(occ, lambda o: o["c"].withField(
-            "header", F.concat(o["c"]["header"], F.repeat(F.lit("2"), o["k"]))))
+        # A suffixed name can clash with a real header (G, G2, G gives G2 twice); suffix the
+        # later one again, a few passes deep, so every name in the row is unique.
+        for _ in range(3):
+            cells = F.transform(occ, lambda o: o["c"].withField(
+                "header", F.concat(o["c"]["header"], F.repeat(F.lit("2"), o["k"]))))
+            occ = _occurrence(cells)
+        return cells
     raise ValueError(f"unknown header rule {rule!r}")
 
 

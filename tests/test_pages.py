@@ -151,3 +151,14 @@ def test_link_regions(spark):
     assert sorted((r["region"], r["pos"], r["href"]) for r in links) == [
         ("h2", 0, "/en/players/p1/X"), ("league_name", 0, "/l"), ("squad_row", 0, "/en/squads/s1/A-Stats"),
         ("team", 0, "/t")]
+
+
+def test_suffix_clash_with_real_header(spark):
+    # made-up league table whose headers already hold a suffixed name
+    page = ('<div id="meta"><div><h1>Cup</h1></div></div><table id="stats_standard"><thead><tr>'
+            '<th>G</th><th>G2</th><th>G</th></tr></thead><tbody><tr><td>1</td><td>2</td><td>3</td></tr></tbody></table>')
+    facts = facts_of(spark, [("/en/comps/7/Cup-Stats", page)])
+    rows = X.header_rows(X.category_tables(facts), "suffix").collect()
+    assert {c["header"]: c["value"] for c in rows[0]["cells"]} == {"G": "1", "G2": "2", "G22": "3"}
+    doc = assemble_documents(facts, "league").select(F.to_json("stats.player_stats").alias("p")).first()
+    assert doc["p"] == '[{"G":1,"G2":2,"G22":3}]'
