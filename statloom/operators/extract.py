@@ -89,22 +89,25 @@ def profile_fields(meta: Column) -> Column:
     rest = F.when(uses_first, F.slice(paras, 2, n)).otherwise(paras)
     ruled = F.transform(rest, lambda p: F.struct(_para_rule(p).alias("rule"), p.alias("p")))
 
-    def last(rule):
-        return F.try_element_at(F.filter(ruled, lambda r: r["rule"] == rule), F.lit(-1))["p"]
-
-    size_p, pos_p, born_p = last("size"), last("position"), last("born")
-    nat_p, club_p = last("nation"), last("club")
-    return F.struct(
-        meta["h1_span_text"].alias("ShortName"),
-        full_name.alias("FullName"),
-        F.get(pos_p["texts"], 0).alias("Position"),
-        F.get(size_p["spans"], 0).alias("Height"),
-        F.get(size_p["spans"], 1).alias("Weight"),
-        F.get(pos_p["texts"], 1).alias("Footed"),
-        born_p["birth"].alias("DOB"),
-        link_id(nat_p["link"]).alias("Nationality"),
-        link_id(club_p["link"]).alias("Club"),
-    )
+    def fields(rs):
+        def last(rule):
+            return F.try_element_at(F.filter(rs, lambda r: r["rule"] == rule), F.lit(-1))["p"]
+
+        size_p, pos_p, born_p = last("size"), last("position"), last("born")
+        nat_p, club_p = last("nation"), last("club")
+        return F.struct(
+            meta["h1_span_text"].alias("ShortName"),
+            full_name.alias("FullName"),
+            F.get(pos_p["texts"], 0).alias("Position"),
+            F.get(size_p["spans"], 0).alias("Height"),
+            F.get(size_p["spans"], 1).alias("Weight"),
+            F.get(pos_p["texts"], 1).alias("Footed"),
+            born_p["birth"].alias("DOB"),
+            link_id(nat_p["link"]).alias("Nationality"),
+            link_id(club_p["link"]).alias("Club"),
+        )
+
+    return _let(ruled, fields)
 
 
 def extract_profile(facts: DataFrame) -> DataFrame:
