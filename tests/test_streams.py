@@ -106,3 +106,10 @@ def test_collection_stream_equals_batch(spark):
     batch = read_table(spark, data_dir("odd"), "player_docs")
     assert got.columns == batch.columns
     assert sorted(map(repr, got.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_compaction_keeps_the_collections(spark):
+    out = scratch()
+    before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
+    after = as_dict(streams.compact_collections(spark, data_dir("sf0.001"), out=out))
+    assert after == before == expected_collections(spark)
