@@ -113,3 +113,13 @@ def test_compaction_keeps_the_collections(spark):
     before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
     after = as_dict(streams.compact_collections(spark, data_dir("sf0.001"), out=out))
     assert after == before == expected_collections(spark)
+
+
+def test_replay_check_in_database(spark):
+    from statloom.sinks.tables import derby_store
+
+    store = derby_store("statloom_test_replay")
+    df = spark.createDataFrame([("a",)], "x string")
+    assert append_batch(store, df, "t_replay", 7) is True
+    assert append_batch(store, df, "t_replay", 7) is False
+    assert store.read(spark, "t_replay").count() == 1
