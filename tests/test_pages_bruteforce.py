@@ -114,3 +114,18 @@ def test_header_suffix(spark, scale):
                 expected[(pid, i)] = tuple(row.get(h) for h in ["Gls", "Ast", "G+A", "Gls2", "Ast2", "G+A2"])
     got = {(r["page_id"], r["row_idx"]): tuple(r)[2:] for r in pages.headers_suffix(spark, data_dir(scale)).collect()}
     assert got == expected and got
+
+
+@pytest.mark.parametrize("rule", ["first", "last", "suffix"])
+def test_header_rules_long_and_array_forms_agree(spark, rule):
+    from pyspark.sql import functions as F
+
+    from statloom.operators import extract as X
+
+    facts = pages.parsed_pages(spark, data_dir("sf0.01"), F.col("path").rlike(r"^/en/(comps|squads)/"))
+    tables = X.category_tables(facts)
+    arrays = X.header_rows(tables, rule).select("page_id", "table_id", "row_idx", F.inline("cells"))
+    long = X.header_rule_long(X.long_cells(tables), rule)
+    cols = ["page_id", "table_id", "row_idx", "header", "col_idx", "value"]
+    a, b = arrays.select(*cols).collect(), long.select(*cols).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr) and a
