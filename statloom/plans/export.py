@@ -116,6 +116,9 @@ def table_report(spark: SparkSession, store: TableStore, tables: list[str], with
         if with_columns:
             row = row.withColumn("columns", F.lit(len(df.columns)).cast("int"))
         parts.append(row)
+    if not parts:
+        schema = "table STRING, rows BIGINT" + (", columns INT" if with_columns else "")
+        return spark.createDataFrame([], schema)
     return reduce(DataFrame.unionByName, parts)
 
 

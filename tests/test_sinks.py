@@ -110,3 +110,13 @@ def test_category_tables_skip_empty_ones(spark):
               norm.skip_empty_categories(read_collection(spark, data_dir("sf0.01"), "player")).where("kept").collect()}
     assert {t: n for t, (n, _) in report.items()} == counts
     assert report["player_std"][1] == 23
+
+
+def test_no_category_rows_gives_no_tables(spark):
+    # made-up collection whose only document has null and empty categories
+    docs = read_collection(spark, data_dir("sf0.001"), "player").limit(1).withColumn(
+        "stats", F.struct(F.lit(None).cast("array<struct<Season:string>>").alias("std"),
+                          F.array().cast("array<struct<Season:string>>").alias("shooting")))
+    store = TableStore(root=scratch())
+    assert export.write_category_tables(docs, store, categories=["std", "shooting"]) == []
+    assert export.table_report(spark, store, [], with_columns=True).count() == 0
