@@ -381,18 +381,23 @@ _ARROW_FACTS = [
 ]
 
 
-def parse_pages(pages: DataFrame, keep: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, keep: list[str] | None = None, partitions: int | None = None,
+                pages_per_task: int = 2000) -> DataFrame:
     """Add the page facts of each row's ``html`` (which is dropped) to ``pages``.
 
     Parsing is Python work of about a megabyte per second per core, so the pages are first
-    spread round-robin over ``partitions`` tasks (``spark.sql.shuffle.partitions`` by default):
-    a byte-sized split would put thousands of pages in one task. The shuffle moves each page
-    once and costs far less than parsing it. ``keep`` names the other columns to carry
-    through (all but ``html`` by default).
+    spread round-robin over tasks of about ``pages_per_task`` pages (tens of megabytes of
+    markup; small inputs still spread over every core). The count that sizes this reads no page
+    bodies, and the shuffle moves each page once, far cheaper than parsing it. A byte-sized
+    split would put thousands of pages in one task. ``partitions`` overrides the sizing;
+    ``keep`` names the other columns to carry through (all but ``html`` by default).
     """
     keep = keep or [c for c in pages.columns if c != "html"]
-    n = partitions or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_df = pages.select(*keep, "html").repartition(n)
+    if partitions is None:
+        n_pages = pages.select(*keep).count()
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        partitions = max(1, -(-n_pages // pages_per_task), min(n_pages, 4 * cores))
+    in_df = pages.select(*keep, "html").repartition(partitions)
     key_fields = [f for f in in_df.schema.fields if f.name in keep]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
     out_ddl = f"{key_ddl}, {FACTS_DDL}"
