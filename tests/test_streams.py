@@ -123,3 +123,14 @@ def test_replay_check_in_database(spark):
     assert append_batch(store, df, "t_replay", 7) is True
     assert append_batch(store, df, "t_replay", 7) is False
     assert store.read(spark, "t_replay").count() == 1
+
+
+def test_fanout_into_database_tables(spark):
+    from statloom.sinks.tables import derby_store
+
+    store = derby_store("statloom_test_fanout")
+    got = {r["table"]: r["rows"] for r in streams.stream_fanout(
+        spark, data_dir("sf0.001"), store=store, out=scratch(), interval="1 second").collect()}
+    counts = documents.skip_empty_categories(spark, data_dir("sf0.001")).where("kept").collect()
+    assert got == {f"player.{r['category']}": r["rows"] for r in counts}
+    assert "PlayerName" in store.read(spark, "player.std").columns
