@@ -110,3 +110,27 @@ def test_approx_distinct_within_five_percent(spark):
     df = spark.range(200000).select(F.lit("player").alias("type"), F.col("id").cast("string").alias("_id"))
     est = M.approx_distinct(df).first()["approx_documents"]
     assert abs(est - 200000) / 200000 < 0.05
+
+
+def test_hot_key_keeps_exact_latest_version(spark):
+    # made-up log: key "hot" carries a third of all records, spread over partitions and times
+    n = 30000
+    df = spark.range(n).select(
+        F.lit("statbase.docs").alias("topic"), (F.col("id") % 8).cast("int").alias("partition"),
+        F.col("id").alias("offset"),
+        (F.lit(T0).cast("timestamp") + F.make_interval(secs=(F.col("id") * 7919) % n)).alias("timestamp"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 1000).cast("string")))
+        .alias("_id"),
+    ).withColumn("value", F.to_json(F.struct("_id", F.lit("player").alias("type"))).cast("binary")).drop("_id")
+    df = df.repartition(16)
+    latest = {r["_id"]: (r["offset"], r["n_versions"])
+              for r in M.latest_versions(M.valid_documents(df)).select("_id", "offset", "n_versions").collect()}
+    ids = [("hot" if i % 3 == 0 else f"k{i % 1000}") for i in range(n)]
+    best, count = {}, {}
+    for i, k in enumerate(ids):
+        key = ((i * 7919) % n, i % 8, i)
+        count[k] = count.get(k, 0) + 1
+        if k not in best or key > best[k][0]:
+            best[k] = (key, i)
+    assert latest == {k: (best[k][1], count[k]) for k in best}
+    assert latest["hot"][1] == n // 3
