@@ -223,6 +223,16 @@ def filter_data_cells(tables: DataFrame) -> DataFrame:
     )
 
 
+def surplus_cells(tables: DataFrame) -> DataFrame:
+    """Kept cells past the last header of their table, which documents leave out: page_id,
+    table_id, row_idx, col_idx and text, so they can be reported instead of lost silently."""
+    rows = tables.select("page_id", "table_id", F.explode(F.filter("rows", lambda r: r["kept"])).alias("r"))
+    cells = rows.select("page_id", "table_id", F.col("r.row_idx").alias("row_idx"),
+                        F.explode(F.filter("r.cells", lambda c: c["kept"] & c["header"].isNull())).alias("c"))
+    return cells.select("page_id", "table_id", "row_idx", F.col("c.col_idx").alias("col_idx"),
+                        F.col("c.text").alias("text"))
+
+
 def resolve_cells(cells: Column) -> Column:
     """Kept cells (with header, col_idx, text, href, has_a) resolved to kind, as_text, as_long
     and as_double. A linked cell gives the link id of its first href and is never

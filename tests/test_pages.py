@@ -121,6 +121,8 @@ def test_club_rows_headers_and_title(spark):
     assert docs["fx"] == "[]"
     values = X.resolve_cell_values(tables).where("row_idx = 3 and col_idx = 0").first()
     assert (values["kind"], values["as_text"]) == ("link", None)
+    surplus = [tuple(r) for r in X.surplus_cells(tables).collect()]
+    assert [s[2:] for s in surplus] == [(0, 4, "9")]
 
 
 def test_league_header_rules(spark):
