@@ -13,7 +13,7 @@ from statloom.operators import documents as ops
 from statloom.operators import normalize as norm
 from statloom.operators.entities import PLAYER_CATEGORIES
 from statloom.session import run_folder
-from statloom.sinks.files import TopicSink, document_json, read_csv, write_bulk_index, write_csv
+from statloom.sinks.files import TopicSink, document_json, message_key, read_csv, write_bulk_index, write_csv
 from statloom.sinks.tables import TableStore, derby_store
 from statloom.sources.tables import COLLECTIONS, read_collection
 
@@ -36,7 +36,7 @@ def publish_documents(spark: SparkSession, data_dir: str, sink: TopicSink | None
     sink = sink or TopicSink(root=run_folder(spark, "publish"))
     msgs = _players(spark, data_dir).select(
         "_id", "type", document_json("_id", "type", "info", "stats").alias("value"))
-    sink.publish(msgs, DOCS_TOPIC)
+    sink.publish(msgs.withColumn("key", message_key()), DOCS_TOPIC)
     return msgs
 
 
