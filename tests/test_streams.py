@@ -134,3 +134,14 @@ def test_fanout_into_database_tables(spark):
     counts = documents.skip_empty_categories(spark, data_dir("sf0.001")).where("kept").collect()
     assert got == {f"player.{r['category']}": r["rows"] for r in counts}
     assert "PlayerName" in store.read(spark, "player.std").columns
+
+
+def test_console_sink_reads_every_row(spark):
+    from statloom.operators import normalize as norm
+    from statloom.streaming.streams import console_sink, run_until_done, table_stream
+
+    info = norm.flatten_info(table_stream(spark, data_dir("sf0.001"), "player_docs"))
+    q = console_sink(info, "1 second", rows=1000)
+    run_until_done(q)
+    read = sum(p["numInputRows"] for p in q.recentProgress)
+    assert read == read_table(spark, data_dir("sf0.001"), "player_docs").count()
