@@ -160,27 +160,26 @@ def offset_report(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     table, so a partition holding a large share of the log is still split across tasks.
     """
     part = ["topic", "partition"]
-    counts = records.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("distinct_offsets"),
-        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-    )
-    recs = records.groupBy(*part, "offset").agg(F.max("timestamp").alias("timestamp"))
+    # one row per distinct record: its copies and timestamp (one shuffle of the raw log)
+    recs = records.groupBy(*part, "offset").agg(F.count(F.lit(1)).alias("copies"),
+                                                  F.max("timestamp").alias("timestamp"))
     recs = recs.withColumn("bucket", F.floor(F.col("offset") / bucket_size))
     w_in = Window.partitionBy(*part, "bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     recs = recs.withColumn("prev_in", F.max("timestamp").over(w_in))
     bucket_max = recs.groupBy(*part, "bucket").agg(F.max("timestamp").alias("bmax"))
     w_b = Window.partitionBy(*part).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = bucket_max.select(*part, "bucket", F.max("bmax").over(w_b).alias("prior"))
-    late = (
-        recs.join(prior, part + ["bucket"])
-        .withColumn("prev", F.greatest("prev_in", "prior"))
-        .groupBy(*part).agg(F.count_if(F.col("timestamp") < F.col("prev")).alias("late_records"))
+    checked = recs.join(prior, part + ["bucket"]).withColumn("prev", F.greatest("prev_in", "prior"))
+    report = checked.groupBy(*part).agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_offsets"),
+        F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+        F.count_if(F.col("timestamp") < F.col("prev")).alias("late_records"),
     )
-    return counts.join(late, part, "left").select(
+    return report.select(
         *part, "rows", "distinct_offsets", (F.col("rows") - F.col("distinct_offsets")).alias("duplicate_rows"),
         "min_offset", "max_offset",
         (F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets")).alias("gaps"),
-        F.coalesce(F.col("late_records"), F.lit(0)).cast("bigint").alias("late_records"),
+        F.col("late_records").cast("bigint").alias("late_records"),
     )
 
 
