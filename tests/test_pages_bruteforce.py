@@ -129,3 +129,14 @@ def test_header_rules_long_and_array_forms_agree(spark, rule):
     cols = ["page_id", "table_id", "row_idx", "header", "col_idx", "value"]
     a, b = arrays.select(*cols).collect(), long.select(*cols).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr) and a
+
+
+def test_tables_inside_comments_are_ignored():
+    seen = 0
+    for pid, (url, html) in current_pages(data_dir("sf0.01")).items():
+        outside = re.sub(r"<!--.*?-->", "", html, flags=re.S)
+        hidden = set(re.findall(r'<table[^>]*id="([^"]+)"', html)) - set(re.findall(r'<table[^>]*id="([^"]+)"', outside))
+        parsed = {t["table_id"] for t in page_facts(html)["tables"]}
+        assert not hidden & parsed, (pid, hidden & parsed)
+        seen += len(hidden)
+    assert seen > 0
