@@ -167,8 +167,6 @@ def check_player_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("table", "id", "Season", "n")
 
 
-
-
 def player_career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Career totals per player from the standard stats rows: seasons played (distinct
     non-null Season), matches, minutes (thousands separators read), goals and assists.
