@@ -120,3 +120,14 @@ def test_no_category_rows_gives_no_tables(spark):
     store = TableStore(root=scratch())
     assert export.write_category_tables(docs, store, categories=["std", "shooting"]) == []
     assert export.table_report(spark, store, [], with_columns=True).count() == 0
+
+
+def test_resuming_past_the_end_gives_nothing(spark):
+    n = read_collection(spark, data_dir("sf0.001"), "player").count()
+    chunks = export.export_collection_chunks(spark, data_dir("sf0.001"), start_from=n, sink=TopicSink(root=scratch()))
+    assert chunks.count() == 0
+    from statloom.plans import documents
+
+    assert documents.offset_players(spark, data_dir("sf0.001"), n).count() == 0
+    assert documents.offset_players(spark, data_dir("sf0.001"), n - 1).count() == 1
+    assert documents.limit_players(spark, data_dir("sf0.001"), n + 5).count() == n
