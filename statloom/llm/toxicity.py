@@ -69,24 +69,26 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(map(self.weights.get, sorted(present))), -30, 30))))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, ridge: float = 1e-3,
-                 fairness: float = 10.0, steps: int = 200) -> tuple[np.ndarray, float]:
+def fit_logistic(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, ridge: float = 1e-4,
+                 fairness: float = 10.0, toxic_weight: float = 2.0, steps: int = 200) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log loss + ridge * |w|^2 + fairness * mean (swap . w)^2.
 
+    Toxic texts are rarer and count ``toxic_weight`` times.
     ``swapped`` has a row for each swap: the features it adds (1) and takes away (-1).
     """
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
         return np.zeros(x.shape[1]), float(np.log(share / (1 - share)))
     x1 = np.hstack([x, np.ones((len(x), 1))])
+    share = np.where(y == 1, toxic_weight, 1.0) / len(y)
     penalty = np.diag(np.r_[np.full(x.shape[1], 2 * ridge), 0.0])
     if len(swapped):
         penalty[:-1, :-1] += 2 * fairness * swapped.T @ swapped / len(swapped)
-    step = 1 / (0.25 * np.linalg.norm(x1.T @ x1 / len(y), 2) + np.linalg.norm(penalty, 2))
+    step = 1 / (0.25 * np.linalg.norm(x1.T @ (x1 * share[:, None]), 2) + np.linalg.norm(penalty, 2))
     w = v = np.zeros(x1.shape[1])
     for k in range(steps):  # accelerated gradient descent
         p = 1 / (1 + np.exp(-np.clip(x1 @ v, -30, 30)))
-        new = v - step * (x1.T @ (p - y) / len(y) + penalty @ v)
+        new = v - step * (x1.T @ (share * (p - y)) + penalty @ v)
         w, v = new, new + k / (k + 3) * (new - w)
     return w[:-1], float(w[-1])
 
