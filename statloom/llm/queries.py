@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import language_id, mixing, token_counts, toxicity
+from statloom.llm import language_id, mixing, near_dedup, token_counts, toxicity
 from statloom.sources.tables import read_table
 
 
@@ -45,3 +45,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     mixed = mixing.mix_sources(docs)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies of every document, by runs of four words, and the one to keep."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_dedup.near_duplicates(docs, shingle=4)
