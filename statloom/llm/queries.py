@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import language_id, mixing, near_dedup, token_counts, toxicity
+from statloom.llm import (
+    decontamination, language_id, license_scan, lm_scoring, mixing, near_dedup, neighbours, personal_data, token_counts, toxicity,
+)
 from statloom.sources.tables import read_table
 
 
@@ -51,3 +53,37 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies of every document, by runs of four words, and the one to keep."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_dedup.near_duplicates(docs, shingle=4)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence whose notice a document holds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return license_scan.find_licenses(docs)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, as it is or with other numbers, units or names."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = lm_scoring.score_texts(docs, fold("doc_id", 7) != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what patterns find, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -72,3 +72,18 @@ def slices(rows: Iterator, size: int) -> Iterator:
     for frame in rows:
         for start in range(0, len(frame), size):
             yield frame.iloc[start : start + size]
+
+
+def computed(df, name: str, value: Column):
+    """Add ``name``, evaluated once per row.
+
+    Catalyst copies an expression into every place that names it, also into lambdas that run per
+    word. A generator stands in the way of that; this one always yields one row.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def runs(hashes: str, k: int, value) -> Column:
+    """``value(i)`` for the start of every run of ``k`` elements in the array column ``hashes``."""
+    last = F.size(hashes) - k
+    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), value)).otherwise(F.array())
