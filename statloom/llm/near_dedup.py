@@ -110,15 +110,8 @@ def connected(edges: DataFrame) -> DataFrame:
         labels = new.select("node", "component")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, n_shingles, component_id, kept) for every row of ``docs``.
-
-    Texts are linked when ``percent`` of all shingles that occur in either occur in both. A text
-    with fewer than ``shingle`` words is one shingle. Null texts and texts without words have none
-    and are linked with nothing. ``component_id`` is the least key among all texts that can be reached
-    over links; ``kept`` marks the rows that carry it. Null keys are the least only among themselves,
-    and rows that share a key but not a text are judged apart.
-    """
+def _grouped(docs: DataFrame, shingle: int, percent: int, key: str, text: str) -> DataFrame:
+    """(id, text_key, n, component, component_id) for every row; ``component`` is null without words."""
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     signed = _with_shingles(rows, shingle, SIGNED, signature).checkpoint()
@@ -163,7 +156,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: s
     ids = nodes.select("node", "id").join(groups, "node")
     least = ids.groupBy("component").agg(F.min("id").alias("component_id"))
     found = nodes.select("node", "id").join(groups, "node", "left").join(least, "component", "left").select(
-        "node", F.coalesce("component_id", "id").alias("component_id"))
-    out = signed.join(found, "node", "left").withColumn("component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")))
-    return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id",
-                      F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("component_id", "id").alias("component_id"))
+    return signed.join(found, "node", "left").select(
+        "id", "text_key", "n", "component", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, n_shingles, component_id, kept) for every row of ``docs``.
+
+    Texts are linked when ``percent`` of all shingles that occur in either occur in both. A text
+    with fewer than ``shingle`` words is one shingle. Null texts and texts without words have none
+    and are linked with nothing. ``component_id`` is the least key among all texts that can be reached
+    over links; ``kept`` marks the rows that carry it. Null keys are the least only among themselves,
+    and rows that share a key but not a text are judged apart.
+    """
+    groups = _grouped(docs, shingle, percent, key, text)
+    return groups.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id",
+                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, that with the least key, with all its columns.
+
+    Texts without words stay, except that rows alike in key and text stay once.
+    """
+    groups = _grouped(docs, shingle, percent, key, text)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first")
+    stay = groups.where("n > 0").groupBy("component").agg(first).select("first.id", "first.text_key").union(
+        groups.where("n = 0").select("id", "text_key").distinct()).checkpoint()
+    marked = docs.withColumn("_key", F.xxhash64(text))
+    same = F.col(key).eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key"))
+    return marked.join(stay, same, "left_semi").dropDuplicates([key, "_key"]).drop("_key")

@@ -85,5 +85,5 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs, personal_data.fit_tagger(docs))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
+    counts = [F.size(F.filter("pattern_spans", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
