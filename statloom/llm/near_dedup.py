@@ -10,8 +10,9 @@ Large groups never turn into all their pairs:
 - copies with equal sets are one node from the start;
 - the nodes of a band first meet only the band's hub, the node with most company over all bands.
   An original is the hub of its edited copies;
-- nodes not linked to their hub then meet the rest of the band, unless too few of their shingles
-  occur anywhere else to reach the threshold with a partner of that size. This bound is exact.
+- nodes not linked to their hub then meet the rest of the band, by a signature four times as long,
+  unless too few of their shingles occur anywhere else to reach the threshold with a partner of that
+  size. This bound is exact.
 
 At the threshold itself, bands miss three pairs in a million, and the estimate fewer.
 """
@@ -29,31 +30,38 @@ from statloom.session import ensure_checkpoint_dir
 BANDS, ROWS = 32, 5
 MINIMA = BANDS * ROWS
 _RANDOM = np.random.default_rng(11)
-_XOR = _RANDOM.integers(0, 1 << 32, (MINIMA, 1), np.uint32)
-_ODD = _RANDOM.integers(0, 1 << 32, (MINIMA, 1), np.uint32) | np.uint32(1)
+#: Minima of the longer signature, for the few nodes that are left when the hubs have met their bands.
+WIDE = 640
+_XOR = _RANDOM.integers(0, 1 << 32, (WIDE, 1), np.uint32)
+_ODD = _RANDOM.integers(0, 1 << 32, (WIDE, 1), np.uint32) | np.uint32(1)
 SIGNED = "node binary, n bigint, bits array<bigint>, bands array<bigint>"
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each of the hash functions over the shingles."""
+def minima(shingles: np.ndarray, number: int = MINIMA) -> np.ndarray:
+    """The least value of each of the hash functions over the shingles, mixed so that its low bits are even."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+    least = np.full(number, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(low), 2048):
-        least = np.minimum(least, ((low[None, start : start + 2048] ^ _XOR) * _ODD).min(1))
-    return least
+        least = np.minimum(least, ((low[None, start : start + 2048] ^ _XOR[:number]) * _ODD[:number]).min(1))
+    return mix(least.astype(np.uint64) + np.arange(number, dtype=np.uint64))
+
+
+def packed(least: np.ndarray) -> list[int]:
+    """The two low bits of each minimum, 32 minima to a number."""
+    two = (least & np.uint64(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    return np.bitwise_or.reduce(two, 1).view(np.int64).tolist()
 
 
 def signature(shingles: np.ndarray) -> tuple[bytes, int, list[int], list[int]]:
     """A set's identity, size, packed low bits and band keys."""
     if not len(shingles):
         return b"", 0, [], []
-    least = mix(minima(shingles).astype(np.uint64) + np.arange(MINIMA, dtype=np.uint64))
-    two = (least & np.uint64(3)).reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64)
+    least = minima(shingles)
     keys = np.zeros(BANDS, np.uint64)
     for row in least.reshape(BANDS, ROWS).T:
         keys = mix(keys * np.uint64(31) + row)
     node = np.array([mix(shingles).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(shingles + np.uint64(1)))]).tobytes()
-    return node, len(shingles), np.bitwise_or.reduce(two, 1).view(np.int64).tolist(), keys.view(np.int64).tolist()
+    return node, len(shingles), packed(least), keys.view(np.int64).tolist()
 
 
 def _with_shingles(df: DataFrame, shingle: int, out: str, make) -> DataFrame:
@@ -73,14 +81,25 @@ def _with_shingles(df: DataFrame, shingle: int, out: str, make) -> DataFrame:
     return df.mapInPandas(run, f"{schema}, {out}")
 
 
-def _similar(a: str, b: str) -> Column:
+def _wide(sets: DataFrame) -> DataFrame:
+    """(node, bits) with the longer signature."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            yield pd.DataFrame({"node": frame["node"], "bits": [
+                packed(minima(np.asarray(s, np.int64).view(np.uint64), WIDE)) for s in frame["shingles"]]})
+
+    return sets.mapInPandas(run, "node binary, bits array<bigint>")
+
+
+def _similar(a: str, b: str, number: int = MINIMA) -> Column:
     """Similarity estimated from packed bits: agreeing pairs of bits, less those by chance."""
     differ = None
-    for i in range(MINIMA // 32):
+    for i in range(number // 32):
         x = F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
         one = F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
         differ = one if differ is None else differ + one
-    return ((1 - differ / MINIMA) - 0.25) / 0.75
+    return ((1 - differ / number) - 0.25) / 0.75
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,8 +146,9 @@ def _grouped(docs: DataFrame, shingle: int, percent: int, key: str, text: str) -
     near = 0.01 * percent - 0.2
     met = members.alias("m").join(hubs.alias("h"), ["at", "band"]).where("m.node != h.hub.node").select(
         "m.node", "h.hub", F.struct("m.bits").alias("own"), "at", "band")
-    first = (met.withColumn("like", _similar("own", "hub")).where(F.col("like") >= near).groupBy("node")
-             .agg(F.max(F.struct("like", "hub.total", "hub.node")).alias("best")).select(F.col("node").alias("a"), F.col("best.node").alias("b")))
+    tried = met.withColumn("like", _similar("own", "hub")).where(F.col("like") >= near).groupBy("node").agg(
+        F.max(F.struct("hub.total", "hub.node")).alias("largest"), F.max(F.struct("like", "hub.node")).alias("closest"))
+    first = tried.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("largest.node", "closest.node"))).alias("b"))
 
     wanted = company.select("node").join(nodes.select("node", "text_key"), "node")
     texts = rows.select("text_key", "text").join(wanted.select("text_key").distinct(), "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
@@ -137,19 +157,21 @@ def _grouped(docs: DataFrame, shingle: int, percent: int, key: str, text: str) -
     stars = _links(first, sets, percent).checkpoint()
 
     # What the hubs didn't link meets the rest of its bands.
-    labelled = members.join(stars.select(F.col("a").alias("node"), F.col("b").alias("hub")), "node", "left").withColumn(
-        "label", F.coalesce("hub", "node"))
+    labelled = members.join(connected(stars), "node", "left").withColumn("label", F.coalesce("component", "node"))
     open_bands = labelled.groupBy("at", "band").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.mode("label", True).alias("main")).where("low != high")
-    left = labelled.join(open_bands, ["at", "band"]).select("at", "band", "node", "n", "bits", "label", "main")
+    left = labelled.join(open_bands, ["at", "band"]).select("at", "band", "node", "n", "label", "main")
     alone = (sets.join(left.select("node").distinct(), "node").select("node", F.explode("shingles").alias("shingle"))
              .groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("in")).where("in = 1")
              .groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
     left = left.join(alone, "node", "left").withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0))).where(
         100 * F.col("common") >= percent * F.col("n")).checkpoint()
+    open_to = left.groupBy("node").agg(F.collect_set("band").alias("bands"))
+    left = left.join(_wide(sets.join(open_to.select("node"), "node", "left_semi")), "node").join(open_to, "node")
     need = percent * (F.col("x.n") + F.col("y.n"))
     rest = (left.where("label != main").alias("x").join(left.alias("y"), ["at", "band"])
             .where((F.col("x.label") != F.col("y.label")) & ((F.col("y.label") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-                   & ((100 + percent) * F.least("x.common", "y.common") >= need) & (_similar("x", "y") >= near))
+                   & ((100 + percent) * F.least("x.common", "y.common") >= need) & (_similar("x", "y", WIDE) >= near + 0.11)
+                   & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("band")))  # not again in other bands
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     groups = connected(stars.union(_links(rest, sets, percent)))
 
