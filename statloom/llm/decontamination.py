@@ -75,5 +75,5 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: s
 
 def without_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = find_items(docs, benchmark, least).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct().checkpoint()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(F.col("_id")) & (F.xxhash64(docs.text) == F.col("_key")), "left_anti")
+    leaks = find_items(docs, benchmark, least).select(F.col("doc_id").alias("_leak_id"), F.col("text_key").alias("_leak_text")).distinct().checkpoint()
+    return docs.join(leaks, docs.doc_id.eqNullSafe(F.col("_leak_id")) & (F.xxhash64(docs.text) == F.col("_leak_text")), "left_anti")

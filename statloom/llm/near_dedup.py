@@ -206,6 +206,7 @@ def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "d
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first")
     stay = groups.where("n > 0").groupBy("component").agg(first).select("first.id", "first.text_key").union(
         groups.where("n = 0").select("id", "text_key").distinct()).checkpoint()
-    marked = docs.withColumn("_key", F.xxhash64(text))
-    same = F.col(key).eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key"))
-    return marked.join(stay, same, "left_semi").dropDuplicates([key, "_key"]).drop("_key")
+    stay = stay.toDF("_stay_id", "_stay_text")
+    marked = docs.withColumn("_text_key", F.xxhash64(text))
+    same = F.col(key).eqNullSafe(F.col("_stay_id")) & (F.col("_text_key") == F.col("_stay_text"))
+    return marked.join(stay, same, "left_semi").dropDuplicates([key, "_text_key"]).drop("_text_key")
