@@ -31,9 +31,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def json_value(value: Column) -> Column:
-    """The record value as a variant; null when it is not valid UTF-8 or not JSON."""
+    """The record value as a variant; null when it is not valid UTF-8 or not one JSON value.
+
+    The parser stops after the first value. Text after it breaks the value's place in an object, or
+    makes a second element in an array.
+    """
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.is_valid_utf8(text) & (F.size(elements) == 1) & inside.isNotNull(), F.try_parse_json(text))
 
 
 def _json_kind(v: Column) -> Column:

@@ -35,10 +35,14 @@ def column_entries(docs: DataFrame, text_col: str = "json") -> DataFrame:
                        .alias("category", "arr"))
     elems = cats.select("category", F.explode(F.from_json("arr", "array<string>")).alias("obj"))
     objs = info.unionByName(elems).select(
-        "category", "obj", F.try_variant_get(F.try_parse_json("obj"), "$", "map<string,variant>").alias("vals"))
+        "category", "obj", F.try_variant_get(F.try_parse_json("obj"), "$", "map<string,variant>").alias("vals"),
+        F.from_json("obj", "map<string,string>").alias("written"))
     keyed = objs.where(F.col("vals").isNotNull()).select(
-        "category", "vals", F.posexplode(F.json_object_keys("obj")).alias("pos", "key"))
-    return keyed.select("category", "pos", "key", F.schema_of_variant(F.element_at("vals", F.col("key"))).alias("kind"))
+        "category", "vals", "written", F.posexplode(F.json_object_keys("obj")).alias("pos", "key"))
+    kind = F.schema_of_variant(F.element_at("vals", F.col("key")))
+    # 1.0 parses to a decimal without places; only its text tells it from 1.
+    whole = F.try_element_at("written", F.col("key")).rlike("^-?[0-9]+$")
+    return keyed.select("category", "pos", "key", F.when(_is_integer(kind) & ~whole, F.lit("DOUBLE")).otherwise(kind).alias("kind"))
 
 
 def discover_schema(docs: DataFrame, text_col: str = "json") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators import messages as M
+from statloom.session import path_exists
 from statloom.sinks.files import document_json
 
 STORED = ["collection", "_id", "source", "partition", "offset", "timestamp", "json"]
@@ -85,10 +86,9 @@ class CollectionStore:
 
     def _all_rows(self, spark: SparkSession) -> DataFrame:
         base = spark.read.parquet(self.base_path).select(*STORED)
-        try:
-            deltas = spark.read.option("basePath", f"{self.root}/deltas").parquet(f"{self.root}/deltas/batch=*")
-        except Exception:
+        if not path_exists(spark, f"{self.root}/deltas"):  # no batch yet; a delta that can't be read is an error
             return base
+        deltas = spark.read.option("basePath", f"{self.root}/deltas").parquet(f"{self.root}/deltas/batch=*")
         return base.unionByName(deltas.select(*STORED))
 
     def current(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -34,9 +35,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="statloom-ckpt-", dir="/tmp"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="statloom-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session

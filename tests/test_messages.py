@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import documents as ops
 from statloom.operators import messages as M
+from statloom.operators.schema import discover_schema, typed_rows, typed_schemas
 
 T0 = dt.datetime(2025, 1, 1)
 SCHEMA = "topic string, partition int, offset long, timestamp timestamp, value binary"
@@ -134,3 +136,23 @@ def test_hot_key_keeps_exact_latest_version(spark):
             best[k] = (key, i)
     assert latest == {k: (best[k][1], count[k]) for k in best}
     assert latest["hot"][1] == n // 3
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"_id":"x","type":"player"}', True), (' {"_id":"x","type":"player"}\n', True),
+    ('{"_id":"x","type":"player"} junk', False), ('{"_id":"x","type":"player"}{"_id":"y","type":"player"}', False),
+    ('{"_id":"x","type":"player"}, {"a":1}', False), ('{"_id":"x","type":"player"}] junk', False),
+    ('{"_id":"x","type":"player"}}', False),
+])
+def test_exactly_one_json_object(spark, text, valid):
+    row = M.with_validation(spark.createDataFrame([(bytearray(text, "utf-8"),)], "value binary")).first()
+    assert row.reason == (None if valid else "not_json")
+
+
+def test_whole_floats_stay_numbers_with_places(spark):
+    text = '{"info":{"a":"x"},"stats":{"std":[{"r":1.0,"n":3,"m":1},{"r":2.0,"n":4,"m":2.5}]}}'
+    docs = spark.createDataFrame([(text,)], "json string")
+    found = discover_schema(docs).collect()
+    assert {r["column"]: r["type"] for r in found if r.category == "std"} == {"r": "double", "n": "bigint", "m": "double"}
+    rows = docs.select(typed_rows(docs, "std", typed_schemas(found)["std"]).alias("rows")).first().rows
+    assert [(r.r, r.n, r.m) for r in rows] == [(1.0, 3, 1.0), (2.0, 4, 2.5)]

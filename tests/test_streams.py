@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from statloom.operators import messages as M
 from statloom.plans import documents, streams
 from statloom.sources.tables import read_table
-from statloom.streaming.streams import BATCH_COL, append_batch
-from statloom.sinks.tables import TableStore
+from statloom.sinks.tables import TableStore, derby_store
+from statloom.streaming.collections import CollectionStore
+from statloom.streaming.streams import BATCH_COL, append_batch, print_and_capture, read_appended
 
 
 def scratch():
@@ -145,3 +147,31 @@ def test_console_sink_reads_every_row(spark):
     run_until_done(q)
     read = sum(p["numInputRows"] for p in q.recentProgress)
     assert read == read_table(spark, data_dir("sf0.001"), "player_docs").count()
+
+
+@pytest.mark.parametrize("database", [False, True])
+def test_replay_completes_a_partly_written_batch(spark, tmp_path, database):
+    store = derby_store("partly") if database else TableStore(root=str(tmp_path))
+    rows = spark.range(10).select(F.col("id"), F.concat(F.lit("it's "), "id").alias("name"))
+    append_batch(store, rows.where("id < 4"), "t", 0, "first")  # what a crash left behind
+    assert append_batch(store, rows, "t", 0, "first") is True
+    assert append_batch(store, rows, "t", 0, "first") is False
+    assert append_batch(store, rows, "t", 0, "second") is True
+    assert sorted(r.id for r in read_appended(store, spark, "t").collect()) == sorted(2 * list(range(10)))
+
+
+def test_damaged_delta_fails_the_read(spark, tmp_path):
+    store = CollectionStore(str(tmp_path))
+    row = spark.createDataFrame([("player", "a", "snapshot", None, None, None, "{}")],
+                                "collection string, _id string, source string, partition int, offset bigint, timestamp timestamp, json string")
+    store.write_base(row)
+    assert store.current(spark).count() == 1
+    (tmp_path / "deltas" / "batch=0").mkdir(parents=True)
+    (tmp_path / "deltas" / "batch=0" / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception):
+        store.current(spark).count()
+
+
+def test_console_prints_every_row(spark, tmp_path, capsys):
+    print_and_capture(str(tmp_path))(spark.range(57), 0)
+    assert {str(i) for i in range(57)} <= set(capsys.readouterr().out.split())
