@@ -13,7 +13,7 @@ Everything runs as DataFrame functions; no text leaves its task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.words import computed, runs
+from statloom.llm.words import computed, if_small, runs
 from statloom.session import ensure_checkpoint_dir
 
 WINDOW = 5
@@ -76,4 +76,4 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: s
 def without_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     leaks = find_items(docs, benchmark, least).select(F.col("doc_id").alias("_leak_id"), F.col("text_key").alias("_leak_text")).distinct().checkpoint()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(F.col("_leak_id")) & (F.xxhash64(docs.text) == F.col("_leak_text")), "left_anti")
+    return docs.join(if_small(leaks), docs.doc_id.eqNullSafe(F.col("_leak_id")) & (F.xxhash64(docs.text) == F.col("_leak_text")), "left_anti")

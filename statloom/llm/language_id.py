@@ -61,21 +61,28 @@ class LanguageModel:
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered, strict=True)], score * lettered
 
 
-def fit_kernel(seen: np.ndarray, labels: list[str], landmarks: int = 400, ridge: float = 1e-2) -> LanguageModel:
-    """Fit on presence rows and their languages. The first rows serve as landmarks."""
+def _unit(bits: np.ndarray) -> np.ndarray:
+    """Presence rows of length 1 from packed bits."""
+    seen = np.unpackbits(bits, axis=1).astype(np.float32)
+    seen /= np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
+    return seen
+
+
+def fit_kernel(bits: np.ndarray, labels: list[str], landmarks: int = 400, ridge: float = 1e-4) -> LanguageModel:
+    """Fit on packed presence rows and their languages. The first rows serve as landmarks, and only
+    they are held unpacked."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32))
-    seen = seen / np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
-    marks = seen[:landmarks]
+    marks = _unit(bits[:landmarks])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    features = (seen @ marks.T) @ root
+    features = np.concatenate([_unit(bits[i : i + 256]) @ marks.T for i in range(0, len(bits), 256)]) @ root
     targets = np.where(np.array(labels)[:, None] == np.array(languages)[None], 1.0, -1.0)
-    gram = features.T @ features + ridge * len(seen) * np.eye(features.shape[1]) / 100
+    gram = features.T @ features + ridge * len(bits) * np.eye(features.shape[1])
     beta = np.linalg.solve(gram, features.T @ targets)
-    return LanguageModel(languages, (marks.T @ (root @ beta)).astype(np.float32))
+    return LanguageModel(languages, (marks.T @ (root @ beta).astype(np.float32)))
 
 
 def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: str = "lang",
@@ -88,7 +95,7 @@ def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: s
     rows = docs.where(labelled & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     picked = rows.select(order.alias("at")).orderBy("at").limit(fit_rows).agg(F.max("at")).first()[0]
     if picked is None:
-        return fit_kernel(np.zeros((0, SLOTS), np.float32), [])
+        return fit_kernel(np.zeros((0, SLOTS // 8), np.uint8), [])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -97,8 +104,7 @@ def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: s
 
     chosen = rows.select(order.alias("at"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("at") <= picked)
     sample = chosen.mapInPandas(pack, "at bigint, lang string, bits binary").orderBy("at", "lang", "bits").limit(fit_rows).collect()
-    seen = np.stack([np.unpackbits(np.frombuffer(r.bits, np.uint8)) for r in sample]).astype(np.float32)
-    return fit_kernel(seen, [r.lang for r in sample])
+    return fit_kernel(np.stack([np.frombuffer(r.bits, np.uint8) for r in sample]), [r.lang for r in sample])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", batch: int = 128) -> DataFrame:

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.words import WordHashes, mix, shingle_hashes, split_words
+from statloom.llm.words import WordHashes, if_small, mix, shingle_hashes, split_words
 from statloom.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 5
@@ -150,8 +150,8 @@ def _grouped(docs: DataFrame, shingle: int, percent: int, key: str, text: str) -
         F.max(F.struct("hub.total", "hub.node")).alias("largest"), F.max(F.struct("like", "hub.node")).alias("closest"))
     first = tried.select(F.col("node").alias("a"), F.explode(F.array_distinct(F.array("largest.node", "closest.node"))).alias("b"))
 
-    wanted = company.select("node").join(nodes.select("node", "text_key"), "node")
-    texts = rows.select("text_key", "text").join(wanted.select("text_key").distinct(), "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
+    wanted = company.select("node").join(nodes.select("node", "text_key"), "node").checkpoint()
+    texts = rows.select("text_key", "text").join(if_small(wanted.select("text_key").distinct()), "text_key").groupBy("text_key").agg(F.first("text").alias("text"))
     sets = _with_shingles(texts.join(wanted, "text_key").select("node", "text"), shingle, "shingles array<bigint>",
                           lambda s: (s.view(np.int64),)).checkpoint()
     stars = _links(first, sets, percent).checkpoint()
@@ -204,9 +204,14 @@ def keep_one(docs: DataFrame, shingle: int = 5, percent: int = 80, key: str = "d
     """
     groups = _grouped(docs, shingle, percent, key, text)
     first = F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first")
-    stay = groups.where("n > 0").groupBy("component").agg(first).select("first.id", "first.text_key").union(
-        groups.where("n = 0").select("id", "text_key").distinct()).checkpoint()
-    stay = stay.toDF("_stay_id", "_stay_text")
+    rows = groups.select("id", "text_key", "component", "n").checkpoint()
+    first = rows.where("n > 0").groupBy("component").agg(first).select("first.id", "first.text_key")
+    same = lambda a, b: a.id.eqNullSafe(b.id) & (a.text_key == b.text_key)
+    distinct = rows.where("n > 0").select("id", "text_key").distinct()
+    lost = distinct.alias("a").join(first.alias("b"), same(distinct, first), "left_anti").toDF("_row_id", "_row_text").checkpoint()
+    again = rows.groupBy("id", "text_key").count().where("count > 1").select("id", "text_key").toDF("_row_id", "_row_text").checkpoint()
     marked = docs.withColumn("_text_key", F.xxhash64(text))
-    same = F.col(key).eqNullSafe(F.col("_stay_id")) & (F.col("_text_key") == F.col("_stay_text"))
-    return marked.join(stay, same, "left_semi").dropDuplicates([key, "_text_key"]).drop("_text_key")
+    found = F.col(key).eqNullSafe(F.col("_row_id")) & (F.col("_text_key") == F.col("_row_text"))
+    left, again = marked.join(if_small(lost), found, "left_anti"), if_small(again)
+    once = left.join(again, found, "left_semi").dropDuplicates([key, "_text_key"])
+    return left.join(again, found, "left_anti").unionByName(once).drop("_text_key")

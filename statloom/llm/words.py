@@ -87,3 +87,9 @@ def runs(hashes: str, k: int, value) -> Column:
     """``value(i)`` for the start of every run of ``k`` elements in the array column ``hashes``."""
     last = F.size(hashes) - k
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), value)).otherwise(F.array())
+
+
+def if_small(keys, rows: int = 500_000):
+    """Mark a table of slim keys for broadcast where it has at most ``rows`` rows; else leave it to be
+    shuffled. Saves shuffling whole texts to find a few of them."""
+    return F.broadcast(keys) if keys.count() <= rows else keys
