@@ -35,7 +35,8 @@ class CharTagger:
             self.p[f"{side}_in"][:, hidden : 2 * hidden] += 1
             self.p[f"{side}_own"] = rng.normal(0, hidden**-0.5, (hidden, 4 * hidden))
 
-    def _run(self, side: str, x: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(self, side: str, x: np.ndarray, keep: bool) -> tuple[np.ndarray, list]:
+        """The states at each character; with ``keep``, also what the gradient needs, many times their size."""
         n, width = x.shape
         h, c, kept, out = np.zeros((n, self.hidden)), np.zeros((n, self.hidden)), [], np.zeros((n, width, self.hidden))
         for t in range(width) if side == "f" else range(width - 1, -1, -1):
@@ -47,17 +48,18 @@ class CharTagger:
             squashed = np.tanh(c)
             h = o * squashed
             out[:, t] = h
-            kept.append((t, *before, i, f, o, g, squashed))
+            if keep:
+                kept.append((t, *before, i, f, o, g, squashed))
         return out, kept
 
-    def emissions(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
-        runs = {side: self._run(side, x) for side in "fb"}
+    def emissions(self, x: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray, dict]:
+        runs = {side: self._run(side, x, keep) for side in "fb"}
         states = np.concatenate([runs["f"][0], runs["b"][0]], 2)
         return states @ self.p["out"] + self.p["out_bias"], states, runs
 
     def loss(self, x: np.ndarray, y: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean negative log-likelihood of the label paths ``y``, and its gradient."""
-        e, states, runs = self.emissions(x)
+        e, states, runs = self.emissions(x, keep=True)
         n, width, k = e.shape
         change = self.p["change"]
         ahead, behind = np.zeros_like(e), np.zeros_like(e)

@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.llm.words import short_batches
+
 SLOTS = 1 << 14
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -91,6 +93,7 @@ def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: s
 
     The rows come to the driver as packed presence bits (2 KB each), however long their texts are.
     """
+    short_batches(docs.sparkSession)
     order = F.xxhash64(F.lit(5), *(F.col(c) for c in sorted({text, lang} | ({"doc_id"} & set(docs.columns)))))
     rows = docs.where(labelled & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     picked = rows.select(order.alias("at")).orderBy("at").limit(fit_rows).agg(F.max("at")).first()[0]
@@ -113,6 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     Texts that are null, empty or without a letter get ``und`` and 0, and so does every text when
     the model has seen no language. Columns with these names are replaced; all others stay.
     """
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

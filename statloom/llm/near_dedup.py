@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.words import WordHashes, if_small, mix, shingle_hashes, split_words
+from statloom.llm.words import WordHashes, if_small, mix, shingle_hashes, short_batches, split_words
 from statloom.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 5
@@ -66,6 +66,7 @@ def signature(shingles: np.ndarray) -> tuple[bytes, int, list[int], list[int]]:
 
 def _with_shingles(df: DataFrame, shingle: int, out: str, make) -> DataFrame:
     """Map each row's whole ``text`` through ``make(shingles)``; other columns stay."""
+    short_batches(df.sparkSession)
     kept = [c for c in df.columns if c != "text"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

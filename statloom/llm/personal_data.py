@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.char_tagger import CharTagger, encode
+from statloom.llm.words import short_batches
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
@@ -119,6 +120,7 @@ def fit_tagger(docs: DataFrame, text: str = "text", fit_windows: int = 1500, epo
             found = [w for t in frame[text] if t and _HINT.search(t) for w in training_windows(t, pattern_spans(t))]
             yield pd.DataFrame(found, columns=["window", "labels"])
 
+    short_batches(docs.sparkSession)
     made = docs.select(text).mapInPandas(windows, "window string, labels array<int>")
     rows = made.orderBy(F.xxhash64("window"), "window", "labels").limit(fit_windows).collect()
     if not any(max(r.labels) for r in rows):
@@ -143,8 +145,8 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
     starts = [sorted({max(0, (m.start() // half - back) * half) for m in _HINT.finditer(t) for back in (0, 1)}) for t in texts]
     places = [(i, s) for i, own in enumerate(starts) for s in own]
     labels = [{} for _ in texts]
-    for k in range(0, len(places), 2000):
-        part = places[k : k + 2000]
+    for k in range(0, len(places), 500):
+        part = places[k : k + 500]
         for (i, s), path in zip(part, tagger.decode(encode([texts[i][s : s + WINDOW] for i, s in part], WINDOW)), strict=True):
             for at in np.flatnonzero(path):
                 labels[i].setdefault(s + int(at), []).append((abs(int(at) - half), int(path[at]), s))
@@ -176,6 +178,7 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, text: str = "
     Both are ordered by kind (email, ip, card, phone), then start. ``spans`` holds the pattern's spans and what the
     tagger adds. Null and empty texts have none. Columns with these names are replaced.
     """
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     span = "array<struct<kind: string, start: int, end: int>>"
 

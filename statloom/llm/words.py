@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,7 +36,7 @@ def split_words(text: str | None) -> list[bytes]:
 class WordHashes(dict):
     """Remembers the 64-bit hash of each word; starts afresh when it holds too many."""
 
-    limit = 1_000_000
+    limit = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:
@@ -67,6 +67,17 @@ def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
     return np.unique(h)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have the session hand Python at most ``rows`` rows at a time.
+
+    Whole texts are long: Spark's usual 10,000 of them take hundreds of megabytes in each worker. The
+    setting stays, because jobs are planned only when their results are asked for.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def slices(rows: Iterator, size: int) -> Iterator:
     """Cut pandas frames into frames of at most ``size`` rows."""
     for frame in rows:
