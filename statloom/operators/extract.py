@@ -287,29 +287,42 @@ def _occurrence(cells: Column) -> Column:
     )))
 
 
-def apply_header_rule(cells: Column, rule: str) -> Column:
+def unique_names(headers: Column) -> Column:
+    """A table's headers with '2's appended to each repeat until its name is new (G, G2, G22)."""
+    def first_free(names: Column, header: Column) -> Column:
+        tries = F.transform(F.sequence(F.lit(0), F.size(names)), lambda k: F.concat(header, F.repeat(F.lit("2"), k)))
+        return F.get(F.filter(tries, lambda name: ~F.array_contains(names, name)), 0)
+
+    return F.aggregate(headers, F.array().cast("array<string>"),
+                       lambda names, header: F.concat(names, F.array(first_free(names, header))))
+
+
+def apply_header_rule(cells: Column, rule: str, names: Column | None = None) -> Column:
     """Resolve repeated headers in one row's cells.
 
     'first' keeps the leftmost cell of each header, 'last' the rightmost, and 'suffix' keeps
-    every cell, appending k '2's to the k-th repeat (G, G2, G22) and again where that meets a
-    real header of the same name. Returns cells with a unique ``header``.
+    every cell under the name that its column has in ``names`` (see ``unique_names``), so a column
+    is called the same in every row. Returns cells with a unique ``header``.
     """
+    if rule == "suffix":
+        return F.transform(cells, lambda c: c.withField("header", F.get(names, c["col_idx"])))
     occ = _occurrence(cells)
     if rule == "first":
         return F.transform(F.filter(occ, lambda o: o["k"] == 0), lambda o: o["c"])
     if rule == "last":
         return F.transform(F.filter(occ, lambda o: o["later"] == 0), lambda o: o["c"])
-    if rule == "suffix":
-        # A suffixed name can clash with a real header (G, G2, G gives G2 twice); suffix the
-        # later one again, a few passes deep, so every name in the row is unique.
-        for _ in range(3):
-            cells = F.transform(occ, lambda o: o["c"].withField(
-                "header", F.concat(o["c"]["header"], F.repeat(F.lit("2"), o["k"]))))
-            occ = _occurrence(cells)
-        return cells
     raise ValueError(f"unknown header rule {rule!r}")
 
 
+def named_rows(rows: Column, headers: Column, rule: str, cells_of) -> Column:
+    """A table's kept rows as (row_idx, cells), with ``cells_of(row)`` under unique headers."""
+    def named(names: Column | None) -> Column:
+        return F.transform(F.filter(rows, lambda r: r["kept"]), lambda r: F.struct(
+            r["row_idx"].alias("row_idx"), apply_header_rule(cells_of(r), rule, names).alias("cells")))
+
+    return _let(unique_names(headers), named) if rule == "suffix" else named(None)
+
+
 HEADER_RULES = {"player": "first", "club": "last", "league": "suffix"}
 
 
@@ -333,11 +346,8 @@ def variant_value(v: Column) -> Column:
 def header_rows(tables: DataFrame, rule: str) -> DataFrame:
     """Kept rows of matched tables with repeated headers resolved: page_id, table_id,
     row_idx and cells (header, col_idx, value)."""
-    rows = tables.select("page_id", "table_id", F.explode(F.filter("rows", lambda r: r["kept"])).alias("r"))
-    return rows.select(
-        "page_id", "table_id", F.col("r.row_idx").alias("row_idx"),
-        apply_header_rule(raw_row_cells(F.col("r")), rule).alias("cells"),
-    )
+    rows = named_rows(F.col("rows"), F.col("headers"), rule, raw_row_cells)
+    return tables.select("page_id", "table_id", F.inline(rows))
 
 
 def pick(cells: Column, header: str) -> Column:
@@ -358,8 +368,8 @@ def header_rule_long(cells: DataFrame, rule: str) -> DataFrame:
 
     'first' and 'last' take ``min_by`` / ``max_by`` of the value over col_idx per row and
     header (partial aggregation, nulls kept); 'suffix' numbers each header's cells in a row by
-    col_idx and appends that many '2's less one. Gives the same cells as ``apply_header_rule``
-    on each row's array, which is what document assembly uses to avoid the shuffle.
+    col_idx and appends that many '2's less one. Where no cell is dropped and no new name meets a
+    real header, this gives the same cells as ``apply_header_rule`` on each row's array, which is what document assembly uses to avoid the shuffle.
     """
     keys = ["page_id", "table_id", "row_idx", "header"]
     if rule in ("first", "last"):
@@ -377,10 +387,9 @@ def header_rule_long(cells: DataFrame, rule: str) -> DataFrame:
 
 # -- documents --------------------------------------------------------------------------
 
-def row_maps(rows: Column, rule: str) -> Column:
+def row_maps(rows: Column, headers: Column, rule: str) -> Column:
     """Kept rows as maps of header to variant value, repeated headers resolved by ``rule``."""
-    cells = F.transform(F.filter(rows, lambda r: r["kept"]), lambda r: apply_header_rule(data_cells(r), rule))
-    resolved = F.transform(cells, resolve_cells)
+    resolved = F.transform(named_rows(rows, headers, rule, data_cells), lambda r: resolve_cells(r["cells"]))
     return F.transform(resolved, lambda cs: F.map_from_entries(
         F.transform(cs, lambda c: F.struct(c["header"], variant_value(c)))
     ))
@@ -390,7 +399,7 @@ def category_rows(entity: str, marked: Column) -> Column:
     """(category, rows) for each marked table of a page, rows as maps (see ``row_maps``)."""
     rule = HEADER_RULES[entity]
     return F.transform(marked, lambda t: F.struct(
-        t["category"].alias("category"), row_maps(t["rows"], rule).alias("rows"),
+        t["category"].alias("category"), row_maps(t["rows"], t["headers"], rule).alias("rows"),
     ))
 
 

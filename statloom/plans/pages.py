@@ -162,6 +162,13 @@ def resolve_cell_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.resolve_cell_values(_category_tables(spark, data_dir))
 
 
+def surplus_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of a later crawl that lie past the last header of their table, so that a changed page
+    layout is noticed: assembled documents have no name to keep them under."""
+    facts = parse_pages(current_pages(read_table(spark, data_dir, "page_updates")))
+    return X.surplus_cells(X.category_tables(facts))
+
+
 def _league_player_rows(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
     facts = parsed_pages(spark, data_dir, F.col("path").rlike(LEAGUE_PAGE_RE))
     tables = X.category_tables(facts).where(F.col("table_id") == "stats_standard")

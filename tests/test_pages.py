@@ -164,3 +164,18 @@ def test_suffix_clash_with_real_header(spark):
     assert {c["header"]: c["value"] for c in rows[0]["cells"]} == {"G": "1", "G2": "2", "G22": "3"}
     doc = assemble_documents(facts, "league").select(F.to_json("stats.player_stats").alias("p")).first()
     assert doc["p"] == '[{"G":1,"G2":2,"G22":3}]'
+
+
+def test_suffixed_names_belong_to_columns(spark):
+    # made-up league table: many clashing headers, and a row whose first cell is dropped
+    page = ('<div id="meta"><div><h1>Cup</h1></div></div><table id="stats_standard"><thead><tr>'
+            '<th>G</th><th>G2</th><th>G</th><th>G2</th><th>G</th></tr></thead><tbody>'
+            '<tr><td>1</td><td>2</td><td>3</td><td>4</td><td>5</td></tr>'
+            '<tr><td class="thead">1</td><td>2</td><td>3</td><td>4</td><td>5</td></tr></tbody></table>')
+    facts = facts_of(spark, [("/en/comps/7/Cup-Stats", page)])
+    rows = X.header_rows(X.category_tables(facts), "suffix").orderBy("row_idx").collect()
+    whole, cut = ({c["header"]: c["value"] for c in r["cells"]} for r in rows)
+    assert whole == {"G": "1", "G2": "2", "G22": "3", "G222": "4", "G2222": "5"}
+    assert cut == {k: v for k, v in whole.items() if k != "G"}
+    doc = assemble_documents(facts, "league").select(F.size("stats.player_stats").alias("n")).first()
+    assert doc["n"] == 2

@@ -140,3 +140,10 @@ def test_tables_inside_comments_are_ignored():
         assert not hidden & parsed, (pid, hidden & parsed)
         seen += len(hidden)
     assert seen > 0
+
+
+def test_surplus_cells_of_a_later_crawl(spark):
+    rows = pages.surplus_cells(spark, data_dir("sf0.01"))
+    assert rows.columns == ["page_id", "table_id", "row_idx", "col_idx", "text"]
+    cells = rows.collect()
+    assert cells and len({tuple(r)[:4] for r in cells}) == len(cells)
