@@ -34,6 +34,8 @@ _RANDOM = np.random.default_rng(11)
 WIDE = 640
 _XOR = _RANDOM.integers(0, 1 << 32, (WIDE, 1), np.uint32)
 _ODD = _RANDOM.integers(0, 1 << 32, (WIDE, 1), np.uint32) | np.uint32(1)
+#: Graphs of up to this number of nodes (about 60 bytes each) send their labels to every executor.
+SENT_NODES = 200_000
 SIGNED = "node binary, n bigint, bits array<bigint>, bands array<bigint>"
 
 
@@ -119,12 +121,14 @@ def connected(edges: DataFrame) -> DataFrame:
     """
     both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")).checkpoint()
+    # No table of a round has more rows than there are nodes, but for the edges, which then stay where they are.
+    sent = F.broadcast if labels.count() <= SENT_NODES else lambda table: table
     while True:
-        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("component").alias("near"))
+        near = sent(both.join(sent(labels), both.b == labels.node).groupBy("a").agg(F.min("component").alias("near")))
         new = labels.join(near, labels.node == near.a).select("node", F.col("component").alias("old"),
                                                                F.least("component", "near").alias("component"))
         up = new.select(F.col("node").alias("up"), F.col("component").alias("top"))
-        new = new.join(up, F.col("component") == F.col("up")).select("node", "old", F.least("component", "top").alias("component")).checkpoint()
+        new = new.join(sent(up), F.col("component") == F.col("up")).select("node", "old", F.least("component", "top").alias("component")).checkpoint()
         if new.where("old != component").isEmpty():
             return new.select("node", "component")
         labels = new.select("node", "component")
@@ -135,14 +139,14 @@ def _grouped(docs: DataFrame, shingle: int, percent: int, key: str, text: str) -
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     signed = _with_shingles(rows, shingle, SIGNED, signature).checkpoint()
-    nodes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min_by(F.struct("text_key", "n", "bits", "bands"), "text_key").alias("s")).select("node", "id", "s.*")
+    nodes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min_by(F.struct("text_key", "n", "bits", "bands"), "text_key").alias("s")).select("node", "id", "s.*").checkpoint()
 
     # Members of the bands that more than one node shares; the hub of each.
-    every = nodes.select("node", "n", "bits", F.posexplode("bands").alias("at", "band"))
-    shared = every.groupBy("at", "band").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    members = every.join(shared, ["at", "band"]).checkpoint()
-    company = members.groupBy("node").agg(F.sum("company").alias("total"))
-    hubs = members.join(company, "node").groupBy("at", "band").agg(
+    every = nodes.select("node", F.posexplode("bands").alias("at", "band"))
+    shared = every.groupBy("at", "band").agg(F.count(F.lit(1)).alias("company")).where("company > 1").checkpoint()
+    members = every.join(if_small(shared), ["at", "band"]).join(nodes.select("node", "n", "bits"), "node").checkpoint()
+    company = members.groupBy("node").agg(F.sum("company").alias("total")).checkpoint()
+    hubs = members.join(if_small(company, SENT_NODES), "node").groupBy("at", "band").agg(
         F.max(F.struct("total", "node", "bits")).alias("hub"))
     near = 0.01 * percent - 0.2
     met = members.alias("m").join(hubs.alias("h"), ["at", "band"]).where("m.node != h.hub.node").select(
