@@ -3,8 +3,11 @@ index files. Each returns what it wrote, read back where the sink allows it."""
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from statloom.sinks.files import TopicSink, document_json, message_key, read_csv
 from statloom.sinks.tables import TableStore, derby_store
 from statloom.sources.tables import COLLECTIONS, read_collection
 
+logger = logging.getLogger(__name__)
+
 DOCS_TOPIC = "statbase.docs"
 EXPORT_TOPIC = "statbase.export"
 
@@ -97,13 +102,23 @@ def sink_jdbc_create(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 def write_category_tables(docs: DataFrame, store: TableStore, template: str = "player_{category}",
                           categories: list[str] | None = None, key: str = "PlayerID",
-                          name: str | None = "PlayerName") -> list[str]:
-    """One distributed write per non-empty category; returns the table names written."""
+                          name: str | None = "PlayerName", failed: dict[str, str] | None = None) -> list[str]:
+    """One distributed write per non-empty category; returns the table names written.
+
+    A write that fails stops the job, unless ``failed`` is given: it then gets the table's name and
+    error, and the other categories are still written.
+    """
     written = []
     for c in norm.non_empty_categories(docs, categories):
         table = template.format(category=c)
-        store.write(norm.unnest_stats(docs, c, key=key, name=name), table)
-        written.append(table)
+        try:
+            store.write(norm.unnest_stats(docs, c, key=key, name=name), table)
+        except (PySparkException, Py4JJavaError) as error:
+            if failed is None:
+                raise
+            failed[table] = str(error)
+        else:
+            written.append(table)
     return written
 
 
@@ -131,16 +146,26 @@ def sink_per_category(spark: SparkSession, data_dir: str, store: TableStore | No
 
 
 def normalize_player_tables(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """The whole player collection flattened into player_info and player_<category> tables."""
+    """The whole player collection flattened into player_info and player_<category> tables.
+
+    Every document has its row, also without ``_id``. A category that can't be written doesn't stop the
+    others: it is logged and listed with its error in the table ``failed_tables``. A table left
+    from an earlier run whose category has no rows any more is emptied.
+    """
     store = store or TableStore(root=run_folder(spark, "player-tables"))
     docs = _players(spark, data_dir)
-    rejected = docs.where(F.col("_id").isNull())
-    if store.root:
-        rejected.select("type", "info").write.mode("overwrite").parquet(f"{store.root}/_rejected")
-    docs = docs.where(F.col("_id").isNotNull())
     store.write(norm.flatten_info(docs), "player_info")
-    tables = ["player_info"] + write_category_tables(docs, store, "player_{category}", PLAYER_CATEGORIES)
-    return table_report(spark, store, tables)
+    failed: dict[str, str] = {}
+    tables = write_category_tables(docs, store, "player_{category}", PLAYER_CATEGORIES, failed=failed)
+    for table, error in failed.items():
+        logger.error("table %s was not written: %s", table, error)
+    if failed or store.exists(spark, "failed_tables"):
+        store.write(spark.createDataFrame(list(failed.items()), "table string, error string"), "failed_tables")
+    for category in PLAYER_CATEGORIES:
+        table = f"player_{category}"
+        if table not in tables and table not in failed and store.exists(spark, table):
+            store.write(norm.unnest_stats(docs, category, key="PlayerID", name="PlayerName").limit(0), table)
+    return table_report(spark, store, ["player_info", *tables])
 
 
 def normalize_all_entities(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

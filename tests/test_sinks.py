@@ -112,6 +112,40 @@ def test_category_tables_skip_empty_ones(spark):
     assert report["player_std"][1] == 23
 
 
+class StoreWithoutShooting(TableStore):
+    """Fails while it writes the shooting table."""
+
+    def write(self, df, name, mode="overwrite"):
+        if name == "player_shooting":
+            df = df.withColumn("PlayerID", F.raise_error(F.lit("disk is full")).cast("string"))
+        super().write(df, name, mode)
+
+
+def test_a_failing_category_is_reported_and_the_others_are_written(spark):
+    folder, root = data_dir("sf0.001"), scratch()
+    every = {r["table"]: r["rows"] for r in export.normalize_player_tables(spark, folder, TableStore(root=root)).collect()}
+    docs = read_collection(spark, folder, "player")
+    assert every["player_info"] == docs.count()
+    assert every["player_std"] == docs.select(F.explode("stats.std")).count()
+
+    store = StoreWithoutShooting(root=scratch())
+    report = {r["table"]: r["rows"] for r in export.normalize_player_tables(spark, folder, store).collect()}
+    assert report == {t: n for t, n in every.items() if t != "player_shooting"}
+    failed = store.read(spark, "failed_tables").collect()
+    assert [r["table"] for r in failed] == ["player_shooting"] and "disk is full" in failed[0]["error"]
+
+
+def test_tables_of_categories_without_rows_are_emptied(spark, monkeypatch):
+    folder, store = data_dir("sf0.001"), TableStore(root=scratch())
+    export.normalize_player_tables(spark, folder, store)
+    emptied = read_collection(spark, folder, "player").withColumn(
+        "stats", F.col("stats").withField("shooting", F.slice("stats.shooting", 1, 0)))
+    monkeypatch.setattr(export, "_players", lambda *_: emptied)
+    report = {r["table"] for r in export.normalize_player_tables(spark, folder, store).collect()}
+    assert "player_shooting" not in report and "player_std" in report
+    assert store.read(spark, "player_shooting").count() == 0
+
+
 def test_no_category_rows_gives_no_tables(spark):
     # made-up collection whose only document has null and empty categories
     docs = read_collection(spark, data_dir("sf0.001"), "player").limit(1).withColumn(
