@@ -10,12 +10,25 @@ from statloom.llm import decontamination, language_id, mixing, near_dedup, perso
 from statloom.session import run_folder
 from statloom.sources.tables import read_table
 
+#: The least score at which the model overrules a given language. Where it disagrees below that, it is mostly
+#: wrong: those are texts of a few words.
+OVERRULE = 0.55
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in ``lang`` where it is missing."""
-    model = language_id.fit_languages(docs, F.lit(True))
-    known = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without a letter or in no language that can be told; fill in and correct ``lang``.
+
+    A given language stands where the model is unsure or hasn't learned it. Where no language is given at all, every
+    document with a letter stays.
+    """
+    model = language_id.fit_languages(docs, F.lit(True), measure=True)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = F.col("lang").isNull() | F.col("lang").isin(model.languages)
+    sure = F.col("lang").isNull() | (judged & (F.col("lang_score") >= OVERRULE))
+    found = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return (found.where(~judged | (F.col("lang_score") >= model.least_score))
+            .withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

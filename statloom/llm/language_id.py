@@ -9,6 +9,7 @@ The whole model folds into one matrix of n-gram slots by languages. Scoring a ba
 single product of their presence matrix with it.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,10 +43,11 @@ def presence(texts: list[str]) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights`` has a column for each language."""
+    """``weights`` has a column for each language. Predictions under ``least_score`` are mostly wrong."""
 
     languages: list[str]
     weights: np.ndarray
+    least_score: float = 0.0
 
     def scores(self, texts: list[str]) -> np.ndarray:
         seen = presence(texts)
@@ -87,11 +89,30 @@ def fit_kernel(bits: np.ndarray, labels: list[str], landmarks: int = 400, ridge:
     return LanguageModel(languages, (marks.T @ (root @ beta).astype(np.float32)))
 
 
+def least_score(bits: np.ndarray, labels: list[str], folds: int = 5) -> float:
+    """The score under which texts held out from a fit mostly got a wrong language.
+
+    0 where none did, or where wrong answers outnumber right ones by less than five: that can be chance.
+    """
+    held = np.array([zlib.crc32(row) % folds == 0 for row in bits])  # copies fall on the same side
+    if held.all() or not held.any():
+        return 0.0
+    names = np.array(labels)
+    model = fit_kernel(bits[~held], names[~held].tolist())
+    margins = _unit(bits[held]) @ model.weights
+    scores = np.clip((margins.max(1) + 1) / 2, 0, 1)
+    order = np.argsort(scores)
+    wrong = np.array(model.languages)[margins.argmax(1)] != names[held]
+    excess = np.cumsum(np.where(wrong[order], 1, -1))
+    return float(np.nextafter(scores[order][excess.argmax()], 2)) if excess.max() >= 5 else 0.0
+
+
 def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: str = "lang",
-                  fit_rows: int = 3000) -> LanguageModel:
+                  fit_rows: int = 3000, measure: bool = False) -> LanguageModel:
     """Learn from at most ``fit_rows`` of the rows that ``labelled`` marks, picked by hash.
 
     The rows come to the driver as packed presence bits (2 KB each), however long their texts are.
+    With ``measure``, the model's ``least_score`` is found by holding out a fifth of them first.
     """
     short_batches(docs.sparkSession)
     order = F.xxhash64(F.lit(5), *(F.col(c) for c in sorted({text, lang} | ({"doc_id"} & set(docs.columns)))))
@@ -107,7 +128,11 @@ def fit_languages(docs: DataFrame, labelled: Column, text: str = "text", lang: s
 
     chosen = rows.select(order.alias("at"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(F.col("at") <= picked)
     sample = chosen.mapInPandas(pack, "at bigint, lang string, bits binary").orderBy("at", "lang", "bits").limit(fit_rows).collect()
-    return fit_kernel(np.stack([np.frombuffer(r.bits, np.uint8) for r in sample]), [r.lang for r in sample])
+    bits, labels = np.stack([np.frombuffer(r.bits, np.uint8) for r in sample]), [r.lang for r in sample]
+    model = fit_kernel(bits, labels)
+    if measure:
+        model.least_score = least_score(bits, labels)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", batch: int = 128) -> DataFrame:

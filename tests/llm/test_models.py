@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from statloom.llm import language_id, neighbours, personal_data, token_counts, toxicity
 from statloom.llm.char_tagger import CharTagger
 
@@ -32,6 +33,29 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_language_stage_keeps_texts_without_labels_and_corrects_wrong_ones(spark):
+    """Invented texts; every fiftieth is labelled with another language than its own."""
+    rng = random.Random(6)
+    own = [rng.choice(list(SYLLABLES)) for _ in range(600)]
+    rows = [(i, " ".join(word(rng, lang) for _ in range(40)), "aa" if i % 50 == 0 else lang) for i, lang in enumerate(own)]
+    docs = spark.createDataFrame([*rows, (900, "12 ?!", "aa"), (901, None, "aa")], "doc_id bigint, text string, lang string")
+    unlabelled = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in unlabelled.collect()} == set(range(600))
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert set(got) == set(range(600)) and np.mean([got[i] == lang for i, lang in enumerate(own)]) > 0.995
+
+
+def test_least_score_lies_above_mostly_wrong_answers():
+    """Invented texts: half in clear languages, half of mixed syllables with labels by chance."""
+    rng = random.Random(7)
+    rows = [(" ".join(word(rng, lang) for _ in range(30)), lang) for _ in range(500) for lang in [rng.choice(list(SYLLABLES))]]
+    clear = np.packbits(language_id.presence([t for t, _ in rows]).astype(bool), axis=1)
+    assert language_id.least_score(clear, [lang for _, lang in rows]) == 0
+    rows += [(" ".join(word(rng, rng.choice(list(SYLLABLES))) for _ in range(30)), rng.choice(list(SYLLABLES))) for _ in range(500)]
+    mixed = np.packbits(language_id.presence([t for t, _ in rows]).astype(bool), axis=1)
+    assert 0.5 < language_id.least_score(mixed, [lang for _, lang in rows]) < 1
+
+
 def test_toxicity_learns_insults_but_not_group_names(spark):
     """Invented texts in which one group is named almost only in insults."""
     rng = random.Random(2)
