@@ -26,7 +26,25 @@ END = np.array([0x9E3779B97F4A7C15], np.uint64)
 BLOCK_BYTES = 16 << 20
 #: Trust in the arcs of a state at the start of a text, and the least trust at any time.
 START, FLOOR = 0.1, 0.01
-COUNTS = "part int, block int, size int, keys array<int>, counts array<bigint>"
+COUNTS = "part int, block int, size int, keys binary, counts binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers as all their first bytes, then all second ones and so on; zeros then compress away."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Whole sorted keys by their differences, whose upper bytes are mostly zero."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
 def _grams(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,17 +112,18 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             cuts = np.searchsorted(part[order], np.arange(1, parts))
             for p, chosen in enumerate(np.split(order, cuts)):
                 if len(chosen):
-                    out.append((p, frame["block"].iloc[0], n, (keys[chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32), counts[chosen]))
+                    out.append((p, frame["block"].iloc[0], n, pack_keys(keys[chosen]), _pack(counts[chosen])))
         return pd.DataFrame(out, columns=["part", "block", "size", "keys", "counts"])
 
     def sum_up(frame: pd.DataFrame) -> pd.DataFrame:
-        _, where = np.unique(np.concatenate(frame["keys"].tolist()), return_inverse=True)
-        own = np.concatenate(frame["counts"].tolist())
+        keys = [unpack_keys(k) for k in frame["keys"]]
+        _, where = np.unique(np.concatenate(keys), return_inverse=True)
+        own = np.concatenate([_unpack(c) for c in frame["counts"]]).view(np.int64)
         total = np.bincount(where, own).astype(np.int64)[where]
-        cuts = np.cumsum(frame["keys"].map(len))[:-1]
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
         changed = [t != o for t, o in zip(np.split(total, cuts), np.split(own, cuts), strict=True)]
-        return frame.assign(keys=[k[c] for k, c in zip(frame["keys"], changed, strict=True)],
-                            counts=[t[c] for t, c in zip(np.split(total, cuts), changed, strict=True)])
+        return frame.assign(keys=[pack_keys(k[c]) for k, c in zip(keys, changed, strict=True)],
+                            counts=[_pack(t[c]) for t, c in zip(np.split(total, cuts), changed, strict=True)])
 
     totals = (dealt.groupBy("block").applyInPandas(name_grams, COUNTS)
               .groupBy("part", "size").applyInPandas(sum_up, COUNTS))
@@ -115,13 +134,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         seen = []
         for n, keys in enumerate(grams, 1):
             keys, where, counts = _counted(keys, learned)
-            short = (keys % np.uint64(parts) << np.uint64(32)) | (keys >> np.uint64(32))
-            order = np.argsort(short)
             mine = told[told["size"] == n]
-            for part, codes, values in zip(mine["part"], mine["keys"], mine["counts"], strict=True):
-                codes = (np.uint64(part) << np.uint64(32)) | np.asarray(codes, np.int32).view(np.uint32).astype(np.uint64)
-                at = np.searchsorted(short, codes, sorter=order)
-                counts[order[at]] = values
+            for changed, totals in zip(mine["keys"], mine["counts"], strict=True):
+                counts[np.searchsorted(keys, unpack_keys(changed))] = _unpack(totals).view(np.int64)
             seen.append(counts[where])
         words, pairs = seen
         ends = np.cumsum(lengths)

@@ -88,6 +88,17 @@ def test_language_model_counts_and_knows_copies(spark, docs, rows):
     assert scored[1, 301].score > scored[1, 301].base_score + 100  # its copy was learned from
 
 
+def test_words_with_half_a_hash_in_common_are_counted_apart(spark):
+    """The 64-bit hashes of w132353 and w429985 agree in their upper 32 bits and their last 4."""
+    texts = ["w132353 w132353", "w132353", "w429985"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in lm_scoring.score_texts(docs, F.col("doc_id") < 2, block_bytes=8).collect()}
+    assert [got[i].n_known for i in range(3)] == [3, 2, 1]
+    assert got[2].base_score == pytest.approx(math.log10(1 / 8) + math.log10(3 / 8))
+    learned = {r.doc_id: r for r in lm_scoring.score_texts(docs, F.lit(True), block_bytes=8).collect()}
+    assert learned[2].base_score == pytest.approx(math.log10(2 / 11) + math.log10(4 / 11))
+
+
 def test_traversal_adds_up_over_all_continuations():
     arcs, fails = np.array([0.5, 0.5, 0.0]), np.array([0.2, 0.3, 0.5])
     assert sum(10 ** lm_scoring.traverse([a], [f]) for a, f in zip(arcs, fails, strict=True)) == pytest.approx(1)
