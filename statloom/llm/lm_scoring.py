@@ -1,11 +1,13 @@
 """Score texts with a backoff automaton of n-grams, learned from the whole corpus.
 
-The automaton has a state for each word. An arc to a word that followed it in training weighs their
-count over the state's count. All other words are reached over the failure arc, from the state
-without history, by their smoothed own counts. One traversal from left to right carries the state and the
-weight of the failure arc, and adds up log-probabilities. The weight adapts to the text so far: known
-passages soon follow their arcs, new prose mostly fails over. For every history the
-probabilities of all words, with one unknown, add up to one.
+The automaton has a state for each word and each pair of words seen in training. Arcs lead to the words
+that followed there; every other word is reached over the state's failure arc, from the state with one word less,
+and in the end by its own smoothed count. A text is scored from the longest known state at each word.
+
+Each state has its own failure weight: the share of new followers to expect after as many visits. Distinct
+followers grow with a power of the visits (Heaps' law), so a state seen once hands half of its probability to shorter
+ones, and a frequent one little. Arcs are smoothed by the same weight. For every history the probabilities of all words, with one
+unknown, add up to one.
 
 The automaton grows with the corpus, so no machine holds it. Texts are dealt into blocks. Each
 block names its n-grams, the counts are summed by n-gram, and a block gets back the totals that
@@ -13,7 +15,6 @@ differ from its own counts: just the part of the automaton that its texts can re
 """
 
 from collections.abc import Iterator
-from math import log10
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,10 @@ from statloom.llm.words import WordHashes, mix, split_words
 
 END = np.array([0x9E3779B97F4A7C15], np.uint64)
 BLOCK_BYTES = 16 << 20
-#: Trust in the arcs of a state at the start of a text, and the least trust at any time.
-START, FLOOR = 0.1, 0.01
+#: Words in the longest n-grams.
+ORDER = 3
+#: The power of its visits with which a state's distinct followers grow.
+HEAPS = 0.9
 COUNTS = "part int, block int, size int, keys binary, counts binary"
 
 
@@ -47,12 +50,29 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
-def _grams(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, each text closed by an end; of all pairs; and the texts' lengths."""
+def _before(values: np.ndarray, starts: np.ndarray, first: np.ndarray | np.uint64) -> np.ndarray:
+    """What stands one place earlier in the same text, and ``first`` where a text starts."""
+    out = np.roll(values, 1)
+    out[starts] = first
+    return out
+
+
+def _words(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each text closed by an end; and the texts' lengths."""
     words = [np.concatenate([hashes.of(split_words(t)), END]) for t in texts]
-    before = np.concatenate([w for text in words for w in (END, text[:-1])])
-    words, lengths = np.concatenate(words), np.array([len(w) for w in words])
-    return words, mix(before * np.uint64(31) + words), lengths
+    return np.concatenate(words), np.array([len(w) for w in words])
+
+
+def _grams(texts: pd.Series, hashes: WordHashes) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each size up to ``ORDER``, hashes of the n-grams that end at each word; and the texts' lengths.
+
+    An end also stands before each text. N-grams that would start before it are shorter ones.
+    """
+    words, lengths = _words(texts, hashes)
+    grams = [words]
+    while len(grams) < ORDER:
+        grams.append(mix(_before(grams[-1], np.cumsum(lengths) - lengths, END[0]) * np.uint64(31) + words))
+    return grams, lengths
 
 
 def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +88,7 @@ def corpus_size(docs: DataFrame, text: str = "text") -> tuple[int, int]:
         hashes = WordHashes()
         for frame in batches:
             if len(frame):
-                keys, counts = np.unique(_grams(frame[text], hashes)[0], return_counts=True)
+                keys, counts = np.unique(_words(frame[text], hashes)[0], return_counts=True)
                 yield pd.DataFrame({"key": keys.view(np.int64), "n": counts})
 
     counts = docs.select(text).mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -76,15 +96,25 @@ def corpus_size(docs: DataFrame, text: str = "text") -> tuple[int, int]:
     return tokens, distinct
 
 
-def traverse(arcs: list[float], fails: list[float]) -> float:
-    """Log10 probability of a text from each token's weight over its arc and over the failure arc."""
-    trust, total = START, 0.0
-    for arc, fail in zip(arcs, fails, strict=True):
-        followed = trust * arc
-        p = followed + (1 - trust) * fail
-        total += log10(p)
-        trust = FLOOR + (1 - 2 * FLOOR) * followed / p
-    return total
+def follow(arcs: np.ndarray, visits: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities of words from states visited so often, whose arcs to them were taken ``arcs`` times, with
+    their probabilities from the ``shorter`` states. Unknown states hand over everything."""
+    new = np.maximum(visits, 1.0) ** HEAPS
+    return np.where(visits > 0, (arcs + new * shorter) / (visits + new), shorter)
+
+
+def traverse(seen: list[np.ndarray], lengths: np.ndarray, fail: np.ndarray) -> np.ndarray:
+    """Probability of each word of some texts, from the counts of the n-grams of each size that end there and the
+    words' own probabilities."""
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
+    place = np.arange(len(fail)) - np.repeat(starts, lengths)
+    p = fail
+    for n in range(1, len(seen)):
+        # A text starts in the state of an end, where another text ended; longer states need more words.
+        visits = _before(seen[n - 1], starts, seen[0][ends - 1])
+        p = follow(seen[n], np.where(place >= n - 1, visits, 0), p)
+    return p
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -102,7 +132,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
     def name_grams(frame: pd.DataFrame) -> pd.DataFrame:
-        *grams, lengths = _grams(frame["text"], WordHashes())
+        grams, lengths = _grams(frame["text"], WordHashes())
         learned = np.repeat(frame["learned"].to_numpy(float), lengths)
         out = []
         for n, keys in enumerate(grams, 1):
@@ -129,7 +159,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
               .groupBy("part", "size").applyInPandas(sum_up, COUNTS))
 
     def score(frame: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        *grams, lengths = _grams(frame["text"], WordHashes())
+        grams, lengths = _grams(frame["text"], WordHashes())
         learned = np.repeat(frame["learned"].to_numpy(float), lengths)
         seen = []
         for n, keys in enumerate(grams, 1):
@@ -138,19 +168,15 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             for changed, totals in zip(mine["keys"], mine["counts"], strict=True):
                 counts[np.searchsorted(keys, unpack_keys(changed))] = _unpack(totals).view(np.int64)
             seen.append(counts[where])
-        words, pairs = seen
-        ends = np.cumsum(lengths)
-        before = np.roll(words, 1)
-        before[ends - lengths] = words[ends - 1]  # a text starts where another ended
+        words, ends = seen[0], np.cumsum(lengths)
         fail = (words + 1) / (tokens + distinct + 1)
-        arc = np.where(before > 0, pairs / np.maximum(before, 1), fail)
-        base = np.log10(fail)
+        base, full = np.log10(fail), np.log10(traverse(seen, lengths, fail))
         spans = list(zip(ends - lengths, ends, strict=True))
         return pd.DataFrame({
             "id": frame["id"], "learned": frame["learned"], "n_tokens": lengths,
             "n_known": [int((words[a:b] > 0).sum()) for a, b in spans], "train_tokens": tokens,
             "base_score": [float(base[a:b].sum()) for a, b in spans],
-            "score": [traverse(arc[a:b].tolist(), fail[a:b].tolist()) for a, b in spans]})
+            "score": [float(full[a:b].sum()) for a, b in spans]})
 
     kind = dict(rows.dtypes)["id"]
     return (dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(

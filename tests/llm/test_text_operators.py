@@ -99,11 +99,35 @@ def test_words_with_half_a_hash_in_common_are_counted_apart(spark):
     assert learned[2].base_score == pytest.approx(math.log10(2 / 11) + math.log10(4 / 11))
 
 
-def test_traversal_adds_up_over_all_continuations():
-    arcs, fails = np.array([0.5, 0.5, 0.0]), np.array([0.2, 0.3, 0.5])
-    assert sum(10 ** lm_scoring.traverse([a], [f]) for a, f in zip(arcs, fails, strict=True)) == pytest.approx(1)
-    total = sum(10 ** lm_scoring.traverse([a, b], [f, g]) for a, f in zip(arcs, fails, strict=True) for b, g in zip(arcs, fails, strict=True))
-    assert total == pytest.approx(1)
+def test_scores_follow_the_longest_known_state_and_add_up(spark):
+    """Against a plain automaton of up to three words; None is the end of a text."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("abcde") for _ in range(rng.randint(0, 6))) for _ in range(60)] + ["a b zz", "zz a b c", "a b a b"]
+    words = [[None, *split_words(t), None] for t in texts]
+    learned = range(40)
+    counts = collections.Counter(w for i in learned for w in words[i][1:])
+    arcs = collections.defaultdict(collections.Counter)
+    for i in learned:
+        for at in range(1, len(words[i])):
+            for n in (1, 2):
+                if at >= n:
+                    arcs[tuple(words[i][at - n : at])][words[i][at]] += 1
+
+    def plain(history, word):
+        if not history:
+            return (counts[word] + 1) / (counts.total() + len(counts) + 1)
+        visits = arcs[history].total()
+        new = visits**lm_scoring.HEAPS
+        shorter = plain(history[1:], word)
+        return (arcs[history][word] + new * shorter) / (visits + new) if visits else shorter
+
+    for history in [*arcs, (b"zz", b"a")]:
+        assert sum(plain(history, w) for w in [*counts, b"unknown"]) == pytest.approx(1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in lm_scoring.score_texts(docs, F.col("doc_id") < 40, block_bytes=100).collect():
+        ws = words[r.doc_id]
+        want = sum(math.log10(plain(tuple(ws[max(0, at - 2) : at]), ws[at])) for at in range(1, len(ws)))
+        assert r.score == pytest.approx(want), texts[r.doc_id]
 
 
 def test_changed_numbers_and_names_are_found_if_consistent(spark):
