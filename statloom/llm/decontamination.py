@@ -2,10 +2,10 @@
 
 Texts are canonicalised first: numbers, units after numbers, and capitalised names inside a sentence
 become typed placeholders. Windows of five canonical words are then hash-joined with those of the
-benchmark. Where a window has placeholders, the values behind them must fit: within one alignment
-of item and document, equal values in the item stand for equal values in the document. An exact
-copy passes, and so does a question asked again with other numbers; a chance match of
-placeholders doesn't.
+benchmark. A window that is the same word for word always counts. Where values behind its placeholders were
+changed, they must fit: within one alignment of item and document, equal values in the item stand for
+equal values in the document. A copy passes, and so does a question asked again with other numbers; a
+chance match of placeholders doesn't.
 
 Everything runs as DataFrame functions; no text leaves its task.
 """
@@ -58,16 +58,20 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: s
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("_text"))
     windows = canonical_windows(rows, "_text", ["id", "text_key"])
     hits = windows.join(F.broadcast(bench) if n_windows <= BROADCAST_WINDOWS else bench, "window")
-    # An alignment is torn when one value of the item stands for several of the document.
+    none = F.array_repeat(F.lit(0).cast("bigint"), WINDOW)
+    literal = F.coalesce("slots", none) == F.coalesce("item_slots", none)
+    # An alignment is torn when one value of the item stands for several of the document. Its changed windows don't count.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
-    hits = hits.groupBy("id", "text_key", "item", shift, "window").agg(F.first("slots").alias("slots"), F.first("item_slots").alias("item_slots")).checkpoint()
+    hits = hits.groupBy("id", "text_key", "item", shift, "window").agg(F.first("slots").alias("slots"), F.first("item_slots").alias("item_slots"), F.max(literal).alias("literal")).checkpoint()
     where = ["id", "text_key", "item", "shift"]
     torn = (hits.where("slots is not null and item_slots is not null")
             .select(*where, F.explode(F.arrays_zip("slots", "item_slots")).alias("s")).where("s.item_slots != 0")
             .groupBy(*where, "s.item_slots").agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high")).where("low != high")
             .select(*(F.col(c).alias(f"_{c}") for c in where)).distinct())
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in where]
-    found = hits.join(torn, same, "left_anti").groupBy("id", "text_key", "item").agg(F.countDistinct("window").alias("matched"))
+    fits = hits.where("literal").select("id", "text_key", "item", "window").union(
+        hits.where("not literal").join(torn, same, "left_anti").select("id", "text_key", "item", "window"))
+    found = fits.groupBy("id", "text_key", "item").agg(F.countDistinct("window").alias("matched"))
     out = found.alias("f").join(F.broadcast(sizes) if n_windows <= BROADCAST_WINDOWS else sizes, found.item.eqNullSafe(sizes.item)).select(
         F.col("id").alias(key), "text_key", F.col("f.item").alias(item), "matched", (F.col("matched") / F.col("windows")).alias("share"))
     return out.where(F.col("share") >= least)

@@ -144,6 +144,16 @@ def test_changed_numbers_and_names_are_found_if_consistent(spark):
     assert decontamination.without_items(docs, benchmark).count() == 5
 
 
+def test_copies_with_one_slip_are_found(spark):
+    """A made-up item names a year and a person twice; copies have one of the two changed."""
+    item = f"in 2020 we met Maria and {prose(40, 40)} until 2020 came and Maria left us"
+    year, name = item.replace("until 2020", "until 2021"), item.replace("and Maria left", "and Mraia left")
+    docs = spark.createDataFrame([(1, f"{prose(41, 30)} {year} {prose(42, 30)}"), (2, name), (3, prose(43, 90))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r.doc_id: r.share for r in decontamination.find_items(docs, benchmark).collect()}
+    assert set(found) == {1, 2} and all(0.85 < share < 1 for share in found.values())
+
+
 def test_license_notices(spark):
     text = "Licensed under the GNU General Public License, version 3."
     docs = spark.createDataFrame([
