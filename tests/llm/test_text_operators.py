@@ -154,6 +154,18 @@ def test_copies_with_one_slip_are_found(spark):
     assert set(found) == {1, 2} and all(0.85 < share < 1 for share in found.values())
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    """Made-up questions; the Chinese ones are a clause and a sentence with another number."""
+    items = {1: "Name 3 rivers", 2: "天空为什么", 3: "小明有12个苹果，他又买了几个苹果？", 4: "你好吗", 5: "", 6: "?!"}
+    docs = spark.createDataFrame([
+        (1, "Name 3 rivers"), (2, f"{prose(1, 30)} name 3 Rivers! {prose(2, 30)}"), (3, "Name 4 rivers"), (4, "我想知道天空为什么是蓝色的。"),
+        (5, "问题：小明有48个苹果，他又买了几个苹果？"), (6, "他说你好吗。"), (7, "name rivers 3"), (8, ""), (9, None),
+    ], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()}
+    assert found == {(1, 1), (2, 1), (4, 2), (5, 3), (6, 4)}
+
+
 def test_license_notices(spark):
     text = "Licensed under the GNU General Public License, version 3."
     docs = spark.createDataFrame([
