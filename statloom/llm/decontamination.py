@@ -26,8 +26,8 @@ SLOT = "\u0001"
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l litre "
          "litres liter liters second seconds minute minutes hour hours day days week weeks month months year years "
          "percent degree degrees dollar dollars euro euros cent cents").split()
-#: A character, with its marks, of a script without spaces between words.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
+#: A character, with its marks, of a script without spaces between words. All are past U+0E00; asking that first is fast.
+UNSPACED = r"(?=[\x{0E00}-\x{3FFFF}])([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
 #: Benchmark windows up to this number (16 bytes each and their slots) are sent to every executor.
 BROADCAST_WINDOWS = 500_000
 
