@@ -4,7 +4,10 @@ Patterns find what is written the usual way. A character tagger (a bidirectional
 transitions) adds what is not: ``jo (at) mail.example``, or a phone number without its ``+``. It learns
 from spans that the patterns find in the corpus, as they are and rewritten in such ways.
 
-Every kind holds a digit or an at sign, so only windows around those go to the tagger. Windows overlap by
+Addresses whose at sign is spelled out in brackets, or without them together with a dot, are read by rule as well:
+``jo {AT} mail.example``, ``jo at mail dot example``. They are added spans too.
+
+Every other kind holds a digit or an at sign, so only windows around those go to the tagger. Windows overlap by
 half, and each character takes its label from the window whose middle is nearest, so a span at the edge of a
 window is judged with its surroundings. An added span must pass its kind's own check (digits, check sum),
 and never replaces one that a pattern found.
@@ -29,7 +32,13 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_HINT = re.compile(r"[0-9@]|\(at\)|\[at\]")
+_HINT = re.compile(r"[0-9@]|[(\[{<]\s?at\s?[)\]}>]|\bat(?=\s+[\w-]+\s+dot\s)", re.IGNORECASE)
+# An at sign in words, and what may follow: a dot in words must come first where nothing brackets the at.
+_AT = re.compile(r"\s?[(\[{<]\s?at\s?[)\]}>]\s?|\sat\s", re.IGNORECASE)
+_DOT = r"(?:\s?[(\[{<]\s?dot\s?[)\]}>]\s?|\sdot\s)"
+_SPELLED_DOMAIN = re.compile(rf"[A-Za-z0-9-]+{_DOT}[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*", re.IGNORECASE)
+_ANY_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+", re.IGNORECASE)
+_LOCAL_BEFORE = re.compile(rf"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]+{_DOT})+$", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -67,6 +76,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def spelled_emails(text: str) -> list[Span]:
+    """Addresses whose at sign is written as a word."""
+    spans, end = [], 0
+    for at in _AT.finditer(text):
+        start = at.start()
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        domain = (_SPELLED_DOMAIN if at[0].strip().lower() == "at" else _ANY_DOMAIN).match(text, at.end())
+        if start < at.start() and domain:
+            lead = max(end, start - WINDOW)
+            if more := _LOCAL_BEFORE.search(text[lead:start]):
+                start = lead + more.start()
+            end = domain.end()
+            spans.append(("email", start, end))
+    return spans
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans by kind, then start; leftmost and without overlap within a kind."""
     if not _HINT.search(text):
@@ -80,7 +106,8 @@ def pattern_spans(text: str) -> list[Span]:
 def rewrite(kind: str, value: str, way: int) -> str:
     """The same value written another way; way 0 leaves it."""
     if kind == "email" and way:
-        return value.replace("@", (" (at) ", " [at] ", "(at)")[way % 3]).replace(".", (" (dot) ", ".", ".")[way % 3])
+        at, dot = ((" (at) ", " (dot) "), (" [at] ", "."), ("(at)", "."), (" at ", " dot "), (" {at} ", "."), (" (AT) ", "."))[way % 6]
+        return value.replace("@", at).replace(".", dot)
     if kind == "phone" and way:
         return (value.lstrip("+"), re.sub(r"^\+[0-9]+[ -]?", "", value), value.replace(" ", "-").lstrip("+"))[way % 3]
     if kind == "card" and way:
@@ -96,7 +123,7 @@ def training_windows(text: str, spans: list[Span]) -> list[tuple[str, list[int]]
     for i, (kind, start, end) in enumerate(spans):
         if end - start > WINDOW // 2 or any(s != spans[i] and s[1] < end and start < s[2] for s in spans):
             continue
-        for way in (0, 1 + (start + i) % 3):
+        for way in (0, 1 + (start + i) % 6):
             value, lead = rewrite(kind, text[start:end], way), 8 + (start * 7 + way) % 16
             before, after = text[max(0, start - lead) : start], text[end : end + WINDOW]
             if any(s[1] < start and s[2] > start - lead or end <= s[1] < end + WINDOW for s in spans if s != spans[i]):
@@ -131,7 +158,8 @@ def fit_tagger(docs: DataFrame, text: str = "text", fit_windows: int = 1500, epo
 def _readable(kind: str, value: str) -> bool:
     """Whether an added span can be of its kind at all."""
     if kind == "email":
-        return bool(re.fullmatch(r"[\w.%+-]+\s?[(\[@]\s?(at)?\s?[)\]]?\s?[\w-]+(\s?[(\[]?(\.|dot)[)\]]?\s?[\w-]+)+", value)) and "@" not in value
+        return "@" not in value and bool(re.fullmatch(
+            r"[\w.%+-]+(\s?[(\[{<]\s?(at)?\s?[)\]}>]?\s?[\w-]+(\s?[(\[{<]?(\.|dot)[)\]}>]?\s?[\w-]+)+|\sat\s[\w-]+(\sdot\s[\w-]+)+)", value, re.IGNORECASE))
     if kind == "ip":
         return bool(_IP.fullmatch(value)) and passes(kind, value)
     if kind == "phone":
@@ -175,8 +203,8 @@ def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[Span]]:
 def find_personal_data(docs: DataFrame, tagger: CharTagger | None, text: str = "text") -> DataFrame:
     """Add ``pattern_spans`` and ``spans``, arrays of (kind, start, end) in code points, end exclusive.
 
-    Both are ordered by kind (email, ip, card, phone), then start. ``spans`` holds the pattern's spans and what the
-    tagger adds. Null and empty texts have none. Columns with these names are replaced.
+    Both are ordered by kind (email, ip, card, phone), then start. ``spans`` holds the pattern's spans, addresses in
+    words and what the tagger adds. Null and empty texts have none. Columns with these names are replaced.
     """
     short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -188,7 +216,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, text: str = "
             texts = [t or "" for t in series]
             base = [pattern_spans(t) for t in texts]
             more = tagged_spans(shared.value, texts) if shared.value else [[] for _ in texts]
-            every = [b + [s for s in m if not any(s[1] < o[2] and o[1] < s[2] for o in b)] for b, m in zip(base, more, strict=True)]
+            sure = [b + [s for s in spelled_emails(t) if not any(s[1] < o[2] and o[1] < s[2] for o in b)] for b, t in zip(base, texts, strict=True)]
+            every = [b + [s for s in m if not any(s[1] < o[2] and o[1] < s[2] for o in b)] for b, m in zip(sure, more, strict=True)]
             named = lambda spans: [{"kind": k, "start": a, "end": b} for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))]
             yield pd.DataFrame({"base": [named(s) for s in base], "every": [named(s) for s in every]})
 

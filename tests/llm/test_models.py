@@ -112,6 +112,16 @@ def test_personal_data_patterns_and_additions(spark):
     assert masked[705] == "<card> and 4539578763621487" and masked[700] is None
 
 
+def test_addresses_in_words_are_masked(spark):
+    """Made-up addresses, in texts without digits."""
+    texts = ["ask jo at mail dot example today", "ask jo (AT) mail.example today", "ask jo {at} mail.example, or", "ask jo dot li [At] mail [dot] example",
+             "we met at home. The dot is at the end", "look at that (at last) there", "meet at noon, dot the i"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask(personal_data.find_personal_data(docs, None)).collect()}
+    assert [masked[i] for i in range(4)] == ["ask <email> today", "ask <email> today", "ask <email>, or", "ask <email>"]
+    assert [masked[i] for i in range(4, 7)] == texts[4:]
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng, parts = random.Random(4), ["a", " ", "  ", "\n", "'s", "é", "12", ".", " ", "<|endoftext|>", "漢", " the", "naïve"]
