@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm import (
-    decontamination, language_id, license_scan, lm_scoring, mixing, near_dedup, neighbours, personal_data, token_counts, toxicity,
+    decontamination, language_id, license_scan, lm_scoring, mixing, near_dedup, neighbours, packing, personal_data, token_counts,
+    toxicity,
 )
 from statloom.sources.tables import read_table
 
@@ -87,3 +88,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter("pattern_spans", lambda s: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 1,024 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
