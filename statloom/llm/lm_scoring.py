@@ -1,8 +1,9 @@
 """Score texts with a backoff automaton of n-grams, learned from the whole corpus.
 
-The automaton has a state for each word and each pair of words seen in training. Arcs lead to the words
-that followed there; every other word is reached over the state's failure arc, from the state with one word less,
-and in the end by its own smoothed count. A text is scored from the longest known state at each word.
+The automaton has a state for each word and each pair of words seen in training, and a root. An arc leads from a state over a word
+that followed there to the longest known state that the word completes. Every other word is reached over the state's failure arc, from the
+state with one word less, and in the end from the root. A text is scored in one pass from left to right, which carries the
+state and adds up the weights of the arcs it takes.
 
 Each state has its own failure weight: the share of new followers to expect after as many visits. Distinct
 followers grow with a power of the visits (Heaps' law), so a state seen once hands half of its probability to shorter
@@ -15,23 +16,28 @@ differ from its own counts: just the part of the automaton that its texts can re
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.words import WordHashes, mix, split_words
+from statloom.llm.words import WordHashes, mix, slices, split_words
 
 END = np.array([0x9E3779B97F4A7C15], np.uint64)
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 6 << 20
 #: Words in the longest n-grams.
 ORDER = 3
 #: The power of its visits with which a state's distinct followers grow.
 HEAPS = 0.9
+#: Single words are counted by whole 64-bit keys. Longer n-grams have keys of 64 - ``SHORTER`` bits within their part, where a few
+#: million meet at any size of corpus: about one in 200,000 shares its count with another.
+SHORTER = np.uint64(24)
+#: Words that are read in one go; a longer text is read in several places at once.
+STRETCH = 500
 COUNTS = "part int, block int, size int, keys binary, counts binary"
 
-
 def _pack(values: np.ndarray) -> bytes:
     """64-bit numbers as all their first bytes, then all second ones and so on; zeros then compress away."""
     return values.view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -50,35 +56,31 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed), dtype=np.uint64)
 
 
-def _before(values: np.ndarray, starts: np.ndarray, first: np.ndarray | np.uint64) -> np.ndarray:
-    """What stands one place earlier in the same text, and ``first`` where a text starts."""
-    out = np.roll(values, 1)
-    out[starts] = first
-    return out
-
-
-def _words(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, each text closed by an end; and the texts' lengths."""
-    words = [np.concatenate([hashes.of(split_words(t)), END]) for t in texts]
+def read_words(texts: pd.Series, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, with an end before and behind each text; and how many each text has with both ends."""
+    words = [np.concatenate([END, hashes.of(split_words(t)), END]) for t in texts]
     return np.concatenate(words), np.array([len(w) for w in words])
 
 
-def _grams(texts: pd.Series, hashes: WordHashes) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each size up to ``ORDER``, hashes of the n-grams that end at each word; and the texts' lengths.
+class Grams(NamedTuple):
+    """The distinct n-grams of one size in some texts, how often they occur where texts are learned from, and which one ends at each word."""
 
-    An end also stands before each text. N-grams that would start before it are shorter ones.
-    """
-    words, lengths = _words(texts, hashes)
-    grams = [words]
-    while len(grams) < ORDER:
-        grams.append(mix(_before(grams[-1], np.cumsum(lengths) - lengths, END[0]) * np.uint64(31) + words))
-    return grams, lengths
+    keys: np.ndarray
+    counts: np.ndarray
+    at: np.ndarray
 
 
-def _counted(keys: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each key is among them, and how often it occurs in texts to learn from."""
-    distinct, where = np.unique(keys, return_inverse=True)
-    return distinct, where, np.bincount(where, learn, len(distinct)).astype(np.int64)
+def count_grams(words: np.ndarray, lengths: np.ndarray, learned: np.ndarray) -> Iterator[Grams]:
+    """For each size up to ``ORDER``, the distinct n-grams and how often they occur in ``learned`` texts."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    weight = np.repeat(learned.astype(float), lengths)
+    hashes = words
+    for n in range(1, ORDER + 1):
+        if n > 1:
+            hashes = mix(np.roll(hashes, 1) * np.uint64(31) + words)
+        keys, at = np.unique(np.where(place >= n - 1, hashes, END), return_inverse=True)
+        counted = np.where(place >= max(n - 1, 1), weight, 0)  # an end counts once, behind its text
+        yield Grams(keys, np.bincount(at, counted, len(keys)).astype(np.int64), at)
 
 
 def corpus_size(docs: DataFrame, text: str = "text") -> tuple[int, int]:
@@ -86,35 +88,96 @@ def corpus_size(docs: DataFrame, text: str = "text") -> tuple[int, int]:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for frame in batches:
-            if len(frame):
-                keys, counts = np.unique(_words(frame[text], hashes)[0], return_counts=True)
-                yield pd.DataFrame({"key": keys.view(np.int64), "n": counts})
+        for frame in slices(batches, 2000):
+            words, lengths = read_words(frame[text], hashes)
+            keys, counts = np.unique(np.delete(words, np.cumsum(lengths) - lengths), return_counts=True)
+            yield pd.DataFrame({"key": keys.view(np.int64), "n": counts})
 
     counts = docs.select(text).mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     return tokens, distinct
 
 
-def follow(arcs: np.ndarray, visits: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities of words from states visited so often, whose arcs to them were taken ``arcs`` times, with
-    their probabilities from the ``shorter`` states. Unknown states hand over everything."""
-    new = np.maximum(visits, 1.0) ** HEAPS
-    return np.where(visits > 0, (arcs + new * shorter) / (visits + new), shorter)
+class Automaton:
+    """The states and arcs that some texts can reach, with log10 weights.
 
+    State 0 is the root. Its failure arc reads a word that was never seen. ``arcs`` names each arc by
+    state * words + word, in order.
+    """
 
-def traverse(seen: list[np.ndarray], lengths: np.ndarray, fail: np.ndarray) -> np.ndarray:
-    """Probability of each word of some texts, from the counts of the n-grams of each size that end there and the
-    words' own probabilities."""
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
-    place = np.arange(len(fail)) - np.repeat(starts, lengths)
-    p = fail
-    for n in range(1, len(seen)):
-        # A text starts in the state of an end, where another text ended; longer states need more words.
-        visits = _before(seen[n - 1], starts, seen[0][ends - 1])
-        p = follow(seen[n], np.where(place >= n - 1, visits, 0), p)
-    return p
+    def __init__(self, grams: list[Grams], tokens: int, distinct: int):
+        self.words = len(grams[0].keys)
+        self.fail, self.fail_weights = np.zeros(1, np.int64), np.array([-np.log10(tokens + distinct + 1)])
+        arcs, weights, targets = [], [], []
+        for n, (keys, counts, at) in enumerate(grams, 1):
+            ends = np.zeros(len(keys), np.int64)
+            ends[at] = np.arange(len(at))  # a place where each n-gram ends
+            known = counts > 0
+            if n > 1:  # both shorter n-grams are then known too, unless keys are mixed up
+                known &= (shorter.counts[shorter.at[ends - 1]] > 0) & (shorter.counts[shorter.at[ends]] > 0)
+            known = np.flatnonzero(known)
+            ends, seen = ends[known], counts[known]
+            if n == 1:
+                history = suffix = np.zeros(len(known), np.int64)
+                chance = (seen + 1) / (tokens + distinct + 1)
+            else:
+                before, without_first = shorter.at[ends - 1], shorter.at[ends]
+                history, suffix = states[before], states[without_first]
+                visits, new = shorter.counts[before], shorter.counts[before] ** HEAPS
+                chance = (np.minimum(seen, visits) + new * chances[without_first]) / (visits + new)
+            own = len(self.fail) + np.arange(len(known)) if n < ORDER else suffix
+            if n < ORDER:
+                self.fail = np.concatenate([self.fail, suffix])
+                self.fail_weights = np.concatenate([self.fail_weights, HEAPS * np.log10(seen) - np.log10(seen + seen**HEAPS)])
+            arcs.append(history * self.words + grams[0].at[ends])
+            weights.append(np.log10(chance))
+            targets.append(own)
+            shorter, states, chances = grams[n - 1], np.zeros(len(keys), np.int64), np.zeros(len(keys))
+            states[known], chances[known] = own, chance
+        order = np.argsort(np.concatenate(arcs))
+        # One more arc, which no state and word lead to, ends the search.
+        self.arcs = np.append(np.concatenate(arcs)[order], -1)
+        self.weights, self.targets = (np.append(np.concatenate(x)[order], 0) for x in (weights, targets))
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a word leads from each state, and the weights of the arcs on the way."""
+        states, weights, left = states.copy(), np.zeros(len(states)), np.arange(len(states))
+        while len(left):
+            at = states[left]
+            names = at * self.words + words[left]
+            arc = np.searchsorted(self.arcs[:-1], names)
+            found = self.arcs[arc] == names
+            weights[left] += np.where(found, self.weights[arc], self.fail_weights[at])
+            states[left] = np.where(found, self.targets[arc], self.fail[at])
+            left = left[~found & (at > 0)]
+        return states, weights
+
+    def read(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text, from its words' numbers.
+
+        All texts move on together, word by word. A state only depends on the last ``ORDER`` - 1 words, so a long text is read in
+        several stretches at once, each from so many words earlier on.
+        """
+        parts = -(-(lengths - 1) // STRETCH)
+        text = np.repeat(np.arange(len(lengths)), parts)
+        start = np.repeat(np.cumsum(lengths) - lengths, parts)
+        first = start + 1 + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts))
+        stop = np.minimum(first + STRETCH, start + lengths[text])
+        at = np.maximum(first - ORDER + 1, start)
+        states, total, moving = np.zeros(len(text), np.int64), np.zeros(len(text)), np.arange(len(text))
+        while len(moving):
+            states[moving], weights = self.step(states[moving], words[at[moving]])
+            total[moving] += weights * (at[moving] >= first[moving])
+            at[moving] += 1
+            moving = moving[at[moving] < stop[moving]]
+        return np.bincount(text, total, len(lengths))
+
+
+def dealt(keys: np.ndarray, size: int, parts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Keys as they are sent for n-grams of a size, and which of them go to each part, in order."""
+    part = (keys % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    return keys >> (SHORTER if size > 1 else np.uint64(0)), np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -129,20 +192,14 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
     parts = max(blocks, 16)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+    in_blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
     def name_grams(frame: pd.DataFrame) -> pd.DataFrame:
-        grams, lengths = _grams(frame["text"], WordHashes())
-        learned = np.repeat(frame["learned"].to_numpy(float), lengths)
+        words, lengths = read_words(frame["text"], WordHashes())
         out = []
-        for n, keys in enumerate(grams, 1):
-            keys, _, counts = _counted(keys, learned)
-            part = (keys % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(1, parts))
-            for p, chosen in enumerate(np.split(order, cuts)):
-                if len(chosen):
-                    out.append((p, frame["block"].iloc[0], n, pack_keys(keys[chosen]), _pack(counts[chosen])))
+        for n, grams in enumerate(count_grams(words, lengths, frame["learned"].to_numpy()), 1):
+            short, chosen = dealt(grams.keys, n, parts)
+            out += [(p, frame["block"].iloc[0], n, pack_keys(short[c]), _pack(grams.counts[c])) for p, c in enumerate(chosen) if len(c)]
         return pd.DataFrame(out, columns=["part", "block", "size", "keys", "counts"])
 
     def sum_up(frame: pd.DataFrame) -> pd.DataFrame:
@@ -155,30 +212,29 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         return frame.assign(keys=[pack_keys(k[c]) for k, c in zip(keys, changed, strict=True)],
                             counts=[_pack(t[c]) for t, c in zip(np.split(total, cuts), changed, strict=True)])
 
-    totals = (dealt.groupBy("block").applyInPandas(name_grams, COUNTS)
+    totals = (in_blocks.groupBy("block").applyInPandas(name_grams, COUNTS)
               .groupBy("part", "size").applyInPandas(sum_up, COUNTS))
 
     def score(frame: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
-        grams, lengths = _grams(frame["text"], WordHashes())
-        learned = np.repeat(frame["learned"].to_numpy(float), lengths)
-        seen = []
-        for n, keys in enumerate(grams, 1):
-            keys, where, counts = _counted(keys, learned)
+        words, lengths = read_words(frame["text"], WordHashes())
+        grams = []
+        for n, own in enumerate(count_grams(words, lengths, frame["learned"].to_numpy()), 1):
+            short, chosen = dealt(own.keys, n, parts)
             mine = told[told["size"] == n]
-            for changed, totals in zip(mine["keys"], mine["counts"], strict=True):
-                counts[np.searchsorted(keys, unpack_keys(changed))] = _unpack(totals).view(np.int64)
-            seen.append(counts[where])
-        words, ends = seen[0], np.cumsum(lengths)
-        fail = (words + 1) / (tokens + distinct + 1)
-        base, full = np.log10(fail), np.log10(traverse(seen, lengths, fail))
-        spans = list(zip(ends - lengths, ends, strict=True))
+            for part, keys, counts in zip(mine["part"], mine["keys"], mine["counts"], strict=True):
+                places = chosen[part]
+                own.counts[places[np.searchsorted(short[places], unpack_keys(keys))]] = _unpack(counts).view(np.int64)
+            grams.append(own)
+        starts = np.cumsum(lengths) - lengths
+        seen = grams[0].counts[grams[0].at]
+        base = np.log10((seen + 1) / (tokens + distinct + 1))
+        seen[starts], base[starts] = 0, 0
         return pd.DataFrame({
-            "id": frame["id"], "learned": frame["learned"], "n_tokens": lengths,
-            "n_known": [int((words[a:b] > 0).sum()) for a, b in spans], "train_tokens": tokens,
-            "base_score": [float(base[a:b].sum()) for a, b in spans],
-            "score": [float(full[a:b].sum()) for a, b in spans]})
+            "id": frame["id"], "learned": frame["learned"], "n_tokens": lengths - 1, "n_known": np.add.reduceat(seen > 0, starts, dtype=np.int64),
+            "train_tokens": tokens, "base_score": np.add.reduceat(base, starts),
+            "score": Automaton(grams, tokens, distinct).read(grams[0].at, lengths)})
 
     kind = dict(rows.dtypes)["id"]
-    return (dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
+    return (in_blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
         score, f"id {kind}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
         .withColumnRenamed("id", key))
