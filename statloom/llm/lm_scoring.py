@@ -32,8 +32,8 @@ ORDER = 3
 #: The power of its visits with which a state's distinct followers grow.
 HEAPS = 0.9
 #: Single words are counted by whole 64-bit keys. Longer n-grams have keys of 64 - ``SHORTER`` bits within their part, where a few
-#: million meet at any size of corpus: about one in 200,000 shares its count with another.
-SHORTER = np.uint64(24)
+#: million meet at any size of corpus: about one in 10,000 shares its count with another.
+SHORTER = np.uint64(30)
 #: Words that are read in one go; a longer text is read in several places at once.
 STRETCH = 500
 COUNTS = "part int, block int, size int, keys binary, counts binary"
