@@ -11,8 +11,8 @@ ones, and a frequent one little. Arcs are smoothed by the same weight. For every
 unknown, add up to one.
 
 The automaton grows with the corpus, so no machine holds it. Texts are dealt into blocks. Each
-block names its n-grams, the counts are summed by n-gram, and a block gets back the totals that
-differ from its own counts: just the part of the automaton that its texts can reach.
+block names its n-grams, the counts are summed by n-gram, and a block gets back, in the order in which it sent them, how often
+the other blocks have each: just the part of the automaton that its texts can reach.
 """
 
 from collections.abc import Iterator
@@ -207,23 +207,20 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         _, where = np.unique(np.concatenate(keys), return_inverse=True)
         own = np.concatenate([_unpack(c) for c in frame["counts"]]).view(np.int64)
         total = np.bincount(where, own).astype(np.int64)[where]
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        changed = [t != o for t, o in zip(np.split(total, cuts), np.split(own, cuts), strict=True)]
-        return frame.assign(keys=[pack_keys(k[c]) for k, c in zip(keys, changed, strict=True)],
-                            counts=[_pack(t[c]) for t, c in zip(np.split(total, cuts), changed, strict=True)])
+        others = np.split(total - own, np.cumsum([len(k) for k in keys])[:-1])
+        return frame[["part", "block", "size"]].assign(counts=[_pack(n) for n in others])
 
     totals = (in_blocks.groupBy("block").applyInPandas(name_grams, COUNTS)
-              .groupBy("part", "size").applyInPandas(sum_up, COUNTS))
+              .groupBy("part", "size").applyInPandas(sum_up, "part int, block int, size int, counts binary"))
 
     def score(frame: pd.DataFrame, told: pd.DataFrame) -> pd.DataFrame:
         words, lengths = read_words(frame["text"], WordHashes())
         grams = []
         for n, own in enumerate(count_grams(words, lengths, frame["learned"].to_numpy()), 1):
-            short, chosen = dealt(own.keys, n, parts)
-            mine = told[told["size"] == n]
-            for part, keys, counts in zip(mine["part"], mine["keys"], mine["counts"], strict=True):
-                places = chosen[part]
-                own.counts[places[np.searchsorted(short[places], unpack_keys(keys))]] = _unpack(counts).view(np.int64)
+            _, chosen = dealt(own.keys, n, parts)
+            others = told[told["size"] == n]
+            for part, counts in zip(others["part"], others["counts"], strict=True):
+                own.counts[chosen[part]] += _unpack(counts).view(np.int64)
             grams.append(own)
         starts = np.cumsum(lengths) - lengths
         seen = grams[0].counts[grams[0].at]
