@@ -30,27 +30,33 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEY)
 
 
-def json_value(value: Column) -> Column:
-    """The record value as a variant; null when it is not valid UTF-8 or not one JSON value.
+def computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds ``name``, evaluated once per row.
 
-    The parser stops after the first value. Text after it breaks the value's place in an object, or
-    makes a second element in an array.
+    The optimizer copies an expression into every place that names it. A generator stands in the way of that;
+    this one always yields one row.
     """
-    text = value.cast("string")
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(F.is_valid_utf8(text) & (F.size(elements) == 1) & inside.isNotNull(), F.try_parse_json(text))
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _json_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def with_json(records: DataFrame, name: str = "json") -> DataFrame:
+    """Adds ``name``, a variant array that starts with the record's JSON value; null unless the record is
+    valid UTF-8 and holds exactly one value. Each record is parsed once.
+
+    The parser stops after the first value, whatever follows. So the text is parsed as an array's first element, with its own
+    hash as the second: it is only found there if the text is one value.
+    """
+    text = F.col("value").cast("string")
+    mark = F.xxhash64(text).cast("string")
+    df = computed(records, name, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))))
+    whole = F.is_valid_utf8(text) & (F.try_variant_get(name, "$[1]", "string") == mark)
+    return df.withColumn(name, F.when(whole, F.col(name)))
 
 
-def string_field(v: Column, field: str) -> Column:
-    """A top-level field of a JSON object as a string, only when it is a JSON string."""
-    path = f"$['{field}']"
+def string_at(v: Column, path: str) -> Column:
+    """What a variant holds at a path, only when it is a JSON string."""
     raw = F.try_variant_get(v, path, "variant")
-    return F.when(_json_kind(raw) == "STRING", F.try_variant_get(v, path, "string"))
+    return F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(v, path, "string"))
 
 
 def is_object(v: Column) -> Column:
@@ -70,27 +76,31 @@ def with_validation(records: DataFrame) -> DataFrame:
     document types. The reason is the first failing check: 'not_json', 'missing_id' or
     'missing_type'.
     """
-    v = json_value(F.col("value"))
-    df = records.withColumn("doc", v)
-    obj = F.col("doc").isNotNull() & starts_with_json(F.col("value").cast("string"), "{")
-    _id = F.when(obj, string_field(F.col("doc"), "_id"))
-    typ = F.when(obj, string_field(F.col("doc"), "type"))
-    df = df.withColumn("_id", _id).withColumn("type", typ)
+    df = with_json(records, "_json")
+    v = F.col("_json")
+    obj = v.isNotNull() & starts_with_json(F.col("value").cast("string"), "{")
+    df = df.withColumns({
+        "doc": F.when(obj, F.try_variant_get(v, "$[0]", "variant")),
+        "_id": F.when(obj, string_at(v, "$[0]._id")), "type": F.when(obj, string_at(v, "$[0].type")), "_json": obj})
     reason = (
-        F.when(~obj, F.lit("not_json"))
+        F.when(~F.col("_json"), F.lit("not_json"))
         .when(F.col("_id").isNull() | (F.col("_id") == ""), F.lit("missing_id"))
         .when(~F.coalesce(F.col("type").isin(*DOC_TYPES), F.lit(False)), F.lit("missing_type"))
     )
-    return df.withColumn("reason", reason)
+    return df.withColumn("reason", reason).drop("_json")
 
 
 def docs_topic(records: DataFrame) -> DataFrame:
     return records.where(F.col("topic") == DOCS_TOPIC)
 
 
-def checked_records(records: DataFrame) -> DataFrame:
-    """Crawler-topic records, copies counted once, with doc, _id, type and reason."""
-    return with_validation(distinct_records(docs_topic(records)))
+def checked_records(records: DataFrame, with_value: bool = True) -> DataFrame:
+    """Crawler-topic records with _id, type and reason, copies counted once.
+
+    Records are checked before copies are dropped. Without their ``value``, only keys are shuffled for that.
+    """
+    checked = with_validation(docs_topic(records)).drop("doc")
+    return distinct_records(checked if with_value else checked.drop("value"))
 
 
 def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,9 +112,9 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("reason").isNull()), checked.where(F.col("reason").isNotNull())
 
 
-def valid_documents(records: DataFrame) -> DataFrame:
-    """Valid crawler-topic records, copies counted once, with doc, _id and type."""
-    return split_records(records)[0]
+def valid_documents(records: DataFrame, with_value: bool = True) -> DataFrame:
+    """Valid crawler-topic records with _id and type, copies counted once."""
+    return split_checked(checked_records(records, with_value))[0]
 
 
 def order_key() -> Column:
@@ -133,28 +143,25 @@ def first_versions(valid: DataFrame, keys=("type", "_id")) -> DataFrame:
 def decode_items(records: DataFrame) -> DataFrame:
     """One row per JSON object in each distinct record: exports' arrays are expanded.
 
-    Columns: topic, partition, offset, pos, ok, _id, type, info_fields, stats_arrays, item.
+    Columns: topic, partition, offset, pos, ok, _id, type, info_fields, stats_arrays.
     """
-    df = distinct_records(records).withColumn("v", json_value(F.col("value")))
+    df = with_json(records, "v")
     is_array = F.col("v").isNotNull() & starts_with_json(F.col("value").cast("string"), "[")
-    items = F.when(is_array, F.try_variant_get(F.col("v"), "$", "array<variant>")).otherwise(F.array(F.col("v")))
+    items = F.when(is_array, F.try_variant_get("v", "$[0]", "array<variant>")).otherwise(
+        F.array(F.try_variant_get("v", "$[0]", "variant")))
     df = df.select(*RECORD_KEY, F.posexplode(items).alias("pos", "item"))
     item = F.col("item")
     ok = is_object(item)
     info = F.try_variant_get(item, "$.info", "variant")
     stats = F.try_variant_get(item, "$.stats", "variant")
-    stats_map = F.try_variant_get(stats, "$", "map<string,variant>")
+    arrays = F.map_filter(F.try_variant_get(stats, "$", "map<string,variant>"),
+                          lambda k, v: F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False)))
     return df.select(
         *RECORD_KEY, F.col("pos").cast("int").alias("pos"), ok.alias("ok"),
-        F.when(ok, string_field(item, "_id")).alias("_id"),
-        F.when(ok, string_field(item, "type")).alias("type"),
-        F.when(is_object(info), F.size(F.try_variant_get(info, "$", "map<string,variant>"))).cast("int")
-        .alias("info_fields"),
-        F.when(is_object(stats), F.size(F.map_filter(
-            stats_map, lambda k, v: F.coalesce(_json_kind(v).startswith("ARRAY"), F.lit(False))
-        ))).cast("int").alias("stats_arrays"),
-        "item",
-    )
+        F.when(ok, string_at(item, "$._id")).alias("_id"), F.when(ok, string_at(item, "$.type")).alias("type"),
+        F.when(is_object(info), F.size(F.try_variant_get(info, "$", "map<string,variant>"))).cast("int").alias("info_fields"),
+        F.when(is_object(stats), F.size(arrays)).cast("int").alias("stats_arrays"),
+    ).dropDuplicates([*RECORD_KEY, "pos"])
 
 
 def offset_report(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:

@@ -41,15 +41,19 @@ def column_entries(docs: DataFrame, text_col: str = "json") -> DataFrame:
         "category", "vals", "written", F.posexplode(F.json_object_keys("obj")).alias("pos", "key"))
     kind = F.schema_of_variant(F.element_at("vals", F.col("key")))
     # 1.0 parses to a decimal without places; only its text tells it from 1.
-    whole = F.try_element_at("written", F.col("key")).rlike("^-?[0-9]+$")
-    return keyed.select("category", "pos", "key", F.when(_is_integer(kind) & ~whole, F.lit("DOUBLE")).otherwise(kind).alias("kind"))
+    written = F.try_element_at("written", F.col("key"))
+    whole = written.rlike("^-?[0-9]+$")
+    number = _is_number(kind)
+    return keyed.select("category", "pos", "key", F.when(_is_integer(kind) & ~whole, F.lit("DOUBLE")).otherwise(kind).alias("kind"),
+                        (number & whole & written.try_cast("bigint").isNull()).alias("wide"))
 
 
-def discover_schema(docs: DataFrame, text_col: str = "json") -> DataFrame:
+def discover_schema(docs: DataFrame, text_col: str = "json", storable: bool = False) -> DataFrame:
     """Per (category, column): the smallest position and the widest type of its values.
 
     'bigint' when every non-null value is a JSON integer, 'double' when all are numbers and one
-    is not an integer, 'string' otherwise (also when all are null).
+    is not an integer, 'string' otherwise (also when all are null). With ``storable``, columns with an integer
+    beyond 64 bits are 'string' too, as no other type keeps its digits.
     """
     e = column_entries(docs, text_col)
     non_null = F.col("kind").isNotNull() & (F.col("kind") != "VOID")
@@ -58,9 +62,10 @@ def discover_schema(docs: DataFrame, text_col: str = "json") -> DataFrame:
         F.count_if(non_null).alias("n"),
         F.count_if(non_null & ~_is_integer(F.col("kind"))).alias("non_int"),
         F.count_if(non_null & ~_is_number(F.col("kind"))).alias("non_num"),
+        F.count_if("wide").alias("wide"),
     )
     typ = (
-        F.when(F.col("n") == 0, F.lit("string"))
+        F.when((F.col("n") == 0) | (F.lit(storable) & (F.col("wide") > 0)), F.lit("string"))
         .when(F.col("non_int") == 0, F.lit("bigint"))
         .when(F.col("non_num") == 0, F.lit("double"))
         .otherwise(F.lit("string"))
@@ -79,6 +84,8 @@ def typed_schemas(schema_rows: list) -> dict[str, StructType]:
     return {c: StructType(fs) for c, fs in out.items()}
 
 
-def typed_rows(docs: DataFrame, category: str, row_schema: StructType, text_col: str = "json") -> Column:
-    """The rows of one category of JSON documents, typed with ``row_schema``."""
-    return F.from_json(F.get_json_object(F.col(text_col), f"$.stats.{category}"), ArrayType(row_schema))
+def typed_documents(docs: DataFrame, info: StructType, categories: dict[str, StructType], text_col: str = "json") -> DataFrame:
+    """(_id, info, stats) of JSON documents, each parsed once; absent fields and categories are null."""
+    stats = StructType([StructField(c, ArrayType(row)) for c, row in categories.items()])
+    whole = StructType([StructField("info", info), StructField("stats", stats)])
+    return docs.select("_id", F.from_json(text_col, whole).alias("_d")).select("_id", "_d.info", "_d.stats")

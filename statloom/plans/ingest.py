@@ -39,16 +39,10 @@ def updated_collection(spark: SparkSession, data_dir: str, entity: str, out: str
 def typed_players(docs: DataFrame) -> DataFrame:
     """Open-form player documents (JSON text) in typed form, with the schema discovered from
     them: info as nine strings, each category an array of typed rows (null when absent)."""
-    schemas = S.typed_schemas(S.discover_schema(docs, "json").where(F.col("category") != "info").collect())
-    stats = [
-        (S.typed_rows(docs, c, schemas[c]) if c in schemas else F.lit(None).cast("array<struct<Season:string>>"))
-        .alias(c)
-        for c in PLAYER_CATEGORIES
-    ]
-    return docs.select(
-        "_id", F.lit("player").alias("type"),
-        F.from_json(F.get_json_object("json", "$.info"), _INFO_SCHEMA).alias("info"), F.struct(*stats).alias("stats"),
-    )
+    found = S.typed_schemas(S.discover_schema(docs, "json", storable=True).where(F.col("category") != "info").collect())
+    no_rows = StructType([StructField("Season", StringType())])
+    typed = S.typed_documents(docs, _INFO_SCHEMA, {c: found.get(c, no_rows) for c in PLAYER_CATEGORIES})
+    return typed.select("_id", F.lit("player").alias("type"), "info", "stats")
 
 
 def normalize_after_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,

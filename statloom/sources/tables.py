@@ -14,6 +14,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly if a table comes in fewer splits than the cluster has cores, as small ones do.
+
+    For jobs whose work per row costs far more than moving it. Larger tables stay as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 COLLECTIONS = {"player": "player_docs", "club": "club_docs", "league": "league_docs"}
 
 

@@ -73,7 +73,7 @@ class CollectionStore:
 
     def apply_batch(self, records: DataFrame, batch_id: int) -> None:
         """Quarantine the batch's bad records and write its latest valid version per key."""
-        checked = M.with_validation(M.distinct_records(M.docs_topic(records)))
+        checked = M.checked_records(records)
         checked = checked.persist()
         try:
             checked.where(F.col("reason").isNotNull()).select(

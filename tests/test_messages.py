@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators import documents as ops
 from statloom.operators import messages as M
-from statloom.operators.schema import discover_schema, typed_rows, typed_schemas
+from statloom.operators.schema import discover_schema, typed_documents, typed_schemas
 
 T0 = dt.datetime(2025, 1, 1)
 SCHEMA = "topic string, partition int, offset long, timestamp timestamp, value binary"
@@ -151,8 +151,25 @@ def test_exactly_one_json_object(spark, text, valid):
 
 def test_whole_floats_stay_numbers_with_places(spark):
     text = '{"info":{"a":"x"},"stats":{"std":[{"r":1.0,"n":3,"m":1},{"r":2.0,"n":4,"m":2.5}]}}'
-    docs = spark.createDataFrame([(text,)], "json string")
+    docs = spark.createDataFrame([("a", text)], "_id string, json string")
     found = discover_schema(docs).collect()
     assert {r["column"]: r["type"] for r in found if r.category == "std"} == {"r": "double", "n": "bigint", "m": "double"}
-    rows = docs.select(typed_rows(docs, "std", typed_schemas(found)["std"]).alias("rows")).first().rows
+    schemas = typed_schemas(found)
+    rows = typed_documents(docs, schemas.pop("info"), schemas).first().stats.std
     assert [(r.r, r.n, r.m) for r in rows] == [(1.0, 3, 1.0), (2.0, 4, 2.5)]
+
+
+def test_integers_beyond_64_bits_keep_their_digits(spark):
+    """They are integers in the report, and text in stored tables."""
+    text = '{"info":{"a":"x"},"stats":{"std":[{"n":12345678901234567890123,"m":-5},{"n":7,"m":9223372036854775807}]}}'
+    docs = spark.createDataFrame([("a", text)], "_id string, json string")
+    assert {r["column"]: r["type"] for r in discover_schema(docs).collect() if r.category == "std"} == {"n": "bigint", "m": "bigint"}
+    schemas = typed_schemas(discover_schema(docs, storable=True).collect())
+    rows = typed_documents(docs, schemas.pop("info"), schemas).first().stats.std
+    assert [(r.n, r.m) for r in rows] == [("12345678901234567890123", -5), ("7", 9223372036854775807)]
+
+
+@pytest.mark.parametrize("text", ['{"_id":"x","type":"player"},0] x', '{"_id":"x","type":"player"},"1"', "", ","])
+def test_text_after_an_object_is_rejected(spark, text):
+    row = M.with_validation(spark.createDataFrame([(bytearray(text, "utf-8"),)], "value binary")).first()
+    assert row.reason == "not_json"

@@ -44,3 +44,12 @@ def test_filters_reach_the_scan(spark):
     df = documents.players(spark, data_dir("sf0.001")).where(F.col("type") == "player").select("_id")
     scan = [line for line in plan(df).splitlines() if "FileScan" in line][0]
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,player)]" in scan
+
+
+def test_messages_are_parsed_once_and_their_bodies_stay_put(spark):
+    for job, parsers in ((messages.upsert_documents, 1), (messages.estimate_distinct_documents, 1), (messages.union_rows, 1)):
+        df = job(spark, data_dir("sf0.001"))
+        executed = df._jdf.queryExecution().executedPlan().toString()
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= parsers, job.__name__
+        shuffled = [line for line in executed.splitlines() if "HashAggregate" in line or "SortAggregate" in line]
+        assert not any("value#" in line for line in shuffled), job.__name__
