@@ -85,7 +85,7 @@ def sink_jdbc_overwrite(spark: SparkSession, data_dir: str, store: TableStore |
     """Replace a database table with the player info table, then read it back."""
     store = store or _local_db(spark, "overwrite")
     store.write(norm.flatten_info(_players(spark, data_dir)), table, mode="overwrite")
-    return store.read(spark, table)
+    return store.read(spark, table, key="PlayerID")
 
 
 def sink_jdbc_create(spark: SparkSession, data_dir: str, store: TableStore | None = None,
@@ -97,7 +97,7 @@ def sink_jdbc_create(spark: SparkSession, data_dir: str, store: TableStore | Non
         raise RuntimeError(f"table {table} already exists")
     if store.create(info, table):
         raise RuntimeError(f"table {table} was created twice")
-    return store.read(spark, table)
+    return store.read(spark, table, key="PlayerID")
 
 
 def write_category_tables(docs: DataFrame, store: TableStore, template: str = "player_{category}",
@@ -190,7 +190,7 @@ def copy_collection(spark: SparkSession, data_dir: str, collection: str = "leagu
     table = f"{collection}_docs"
     if not store.create(flat, table):
         raise RuntimeError(f"table {table} already exists")
-    return store.read(spark, table)
+    return store.read(spark, table, key="_id")
 
 
 # -- files ------------------------------------------------------------------------------
