@@ -4,13 +4,11 @@ A collection store is a folder with a base snapshot and one delta folder per mic
 partitioned by collection (one folder per type). A batch writes only its own records, so its
 cost does not grow with the collection, and writing a batch again (a replay after a restart)
 overwrites the same delta folder instead of appending twice. The current collection is the
-base plus all deltas, resolved per key by arrival order; ``compact`` folds them into a new base.
+base plus all deltas, resolved per key by arrival order.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,9 +95,3 @@ class CollectionStore:
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return spark.read.option("basePath", f"{self.root}/quarantine").parquet(f"{self.root}/quarantine/batch=*")
-
-    def compact(self, spark: SparkSession) -> "CollectionStore":
-        """A new store whose base is the current collection (the old folders are left as is)."""
-        new = CollectionStore(f"{self.root}-compact-{uuid.uuid4().hex[:8]}")
-        new.write_base(self.current(spark))
-        return new

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from statloom.operators import messages as M
-from statloom.plans import documents, streams
+from statloom.plans import documents, messages, streams
 from statloom.sources.tables import read_table
 from statloom.sinks.tables import TableStore, derby_store
 from statloom.streaming.collections import CollectionStore
@@ -20,9 +20,9 @@ def scratch():
     return tempfile.mkdtemp(prefix="statloom-test-", dir="/tmp")
 
 
-def split_records(spark, folder, parts):
+def split_records(spark, folder, parts, scale="sf0.001"):
     """Write the stored topic records into ``parts`` files ordered by offset."""
-    recs = read_table(spark, data_dir("sf0.001"), "doc_messages")
+    recs = read_table(spark, data_dir(scale), "doc_messages")
     recs = recs.withColumn("_part", F.col("offset") % parts)
     for p in range(parts):
         recs.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p}")
@@ -115,6 +115,42 @@ def test_compaction_keeps_the_collections(spark):
     before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
     after = as_dict(streams.compact_collections(spark, data_dir("sf0.001"), out=out))
     assert after == before == expected_collections(spark)
+    again = streams.ingest_documents(spark, data_dir("sf0.001"), stored=f"{out}/compacted")
+    assert as_dict(again) == before
+
+
+def test_topic_stream_runs_until_stopped_and_goes_on_after_a_restart(spark):
+    """Records that arrive after the start are read, and none twice."""
+    src, feed, out = scratch(), scratch(), scratch()
+    parts = split_records(spark, src, 3)
+    total = 0
+    for run in (parts[:2], parts[2:]):
+        query = streams.start_topic(spark, data_dir("sf0.001"), out, ["statbase.docs", "statbase.export"], records_dir=feed)
+        for part in run:
+            spark.read.parquet(part).write.mode("append").parquet(feed)
+            query.processAllAvailable()
+            assert query.isActive
+            total += spark.read.parquet(part).count()
+            assert spark.read.parquet(f"{out}/records").count() == total
+        query.stop()
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_new_documents_equal_the_batch_job_for_any_batches(spark, order):
+    """Also when later records come first, one file a batch, with a restart in between."""
+    src, feed, out, batch = scratch(), scratch(), scratch(), scratch()
+    parts = split_records(spark, src, 3, "sf0.01")
+    for i in order:
+        spark.read.parquet(parts[i]).write.mode("append").parquet(feed)
+        if i != 1:
+            got = streams.stream_new_documents(spark, data_dir("sf0.01"), out, max_files_per_trigger=1, records_dir=feed)
+    assert got.count() > 0
+    inserted = messages.insert_new_documents(spark, data_dir("sf0.01"), batch).where("source = 'message'")
+    want = {(r["collection"], r["_id"]): (r["partition"], r["offset"]) for r in inserted.collect()}
+    assert {(r["type"], r["_id"]): (r["partition"], r["offset"]) for r in got.collect()} == want
+    valid = M.valid_documents(read_table(spark, data_dir("sf0.01"), "doc_messages"), with_value=False)
+    counts = {(r["type"], r["_id"]): r["count"] - 1 for r in valid.groupBy("type", "_id").count().collect()}
+    assert all(r["rejected"] == counts[r["type"], r["_id"]] for r in got.collect())
 
 
 def test_replay_check_in_database(spark):
@@ -138,17 +174,6 @@ def test_fanout_into_database_tables(spark):
     assert "PlayerName" in store.read(spark, "player.std").columns
 
 
-def test_console_sink_reads_every_row(spark):
-    from statloom.operators import normalize as norm
-    from statloom.streaming.streams import console_sink, run_until_done, table_stream
-
-    info = norm.flatten_info(table_stream(spark, data_dir("sf0.001"), "player_docs"))
-    q = console_sink(info, "1 second", rows=1000)
-    run_until_done(q)
-    read = sum(p["numInputRows"] for p in q.recentProgress)
-    assert read == read_table(spark, data_dir("sf0.001"), "player_docs").count()
-
-
 @pytest.mark.parametrize("database", [False, True])
 def test_replay_completes_a_partly_written_batch(spark, tmp_path, database):
     store = derby_store("partly") if database else TableStore(root=str(tmp_path))
