@@ -94,6 +94,14 @@ class _TreeBuilder(HTMLParser):
             self.by_id[ident] = node
         return node
 
+    def parse_marked_section(self, i, report=1):
+        """Take a section of an unknown kind, such as ``<![x>``, as a comment that ends at the next '>'."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     # -- tree helpers -------------------------------------------------------------------
     def _open_index(self, tags, stop):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -164,14 +172,16 @@ def parse_tree(html: str) -> _TreeBuilder:
     """Parse markup into a light element tree (comments dropped, entities decoded).
 
     The result holds ``root``, ``by_tag`` (elements of each tag in document order) and
-    ``by_id`` (the first element with each id).
+    ``by_id`` (the first element with each id). ``error`` says why the parser gave up, if it did; the
+    tree then ends there.
     """
     b = _TreeBuilder()
+    b.error = None
     try:
         b.feed(html)
         b.close()
-    except Exception:
-        pass
+    except Exception as error:  # one bad page must not stop the job
+        b.error = repr(error)
     return b
 
 
@@ -209,8 +219,9 @@ def _links(tree):
             regions[ds].append(href)
         if parent is not None and parent.tag == "h2" and any(x.get("id") == "content" for x in _ancestors(parent)):
             regions["h2"].append(href)
-        if parent is not None and parent.tag == "th":
-            tr = parent.parent
+        cell = next((x for x in _ancestors(a) if x.tag in _CELL), None)
+        if cell is not None and cell.tag == "th":
+            tr = cell.parent
             tb = tr.parent if tr is not None and tr.tag == "tr" else None
             table = tb.parent if tb is not None and tb.tag == "tbody" else None
             if table is not None and table.tag == "table" and any(
@@ -328,11 +339,12 @@ def _tables(tree):
 def page_facts(html: str | None) -> dict:
     """All facts the jobs read from one page."""
     if html is None:
-        return {"ok": False, "links": [], "hrefs": [], "entries": [], "meta": None, "tables": []}
+        return {"ok": False, "error": None, "links": [], "hrefs": [], "entries": [], "meta": None, "tables": []}
     tree = parse_tree(html)
     links, hrefs = _links(tree)
     return {
-        "ok": True,
+        "ok": tree.error is None,
+        "error": tree.error,
         "links": links,
         "hrefs": hrefs,
         "entries": _index_entries(tree),
@@ -344,7 +356,7 @@ def page_facts(html: str | None) -> dict:
 # -- Spark side -------------------------------------------------------------------------
 
 FACTS_DDL = (
-    "ok BOOLEAN, "
+    "ok BOOLEAN, error STRING, "
     "links ARRAY<STRUCT<region: STRING, pos: INT, href: STRING>>, "
     "hrefs ARRAY<STRING>, "
     "entries ARRAY<STRUCT<pos: INT, href: STRING, text: STRING, link_text: STRING>>, "
@@ -359,6 +371,7 @@ FACTS_DDL = (
 _S = pa.string()
 _ARROW_FACTS = [
     ("ok", pa.bool_()),
+    ("error", _S),
     ("links", pa.list_(pa.struct([("region", _S), ("pos", pa.int32()), ("href", _S)]))),
     ("hrefs", pa.list_(_S)),
     ("entries", pa.list_(pa.struct([("pos", pa.int32()), ("href", _S), ("text", _S), ("link_text", _S)]))),

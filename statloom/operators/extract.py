@@ -354,39 +354,6 @@ def pick(cells: Column, header: str) -> Column:
     return F.try_element_at(F.filter(cells, lambda c: c["header"] == header), F.lit(1))["value"]
 
 
-def long_cells(tables: DataFrame) -> DataFrame:
-    """Kept data cells of kept rows as a long table: page_id, table_id, row_idx, col_idx,
-    header and value (link id when linked, else first text)."""
-    rows = tables.select("page_id", "table_id", F.explode(F.filter("rows", lambda r: r["kept"])).alias("r"))
-    return rows.select("page_id", "table_id", F.col("r.row_idx").alias("row_idx"),
-                       F.explode(raw_row_cells(F.col("r"))).alias("c")).select(
-        "page_id", "table_id", "row_idx", "c.col_idx", "c.header", "c.value")
-
-
-def header_rule_long(cells: DataFrame, rule: str) -> DataFrame:
-    """The repeated-header rules over a long cell table, as grouped aggregates and a window.
-
-    'first' and 'last' take ``min_by`` / ``max_by`` of the value over col_idx per row and
-    header (partial aggregation, nulls kept); 'suffix' numbers each header's cells in a row by
-    col_idx and appends that many '2's less one. Where no cell is dropped and no new name meets a
-    real header, this gives the same cells as ``apply_header_rule`` on each row's array, which is what document assembly uses to avoid the shuffle.
-    """
-    keys = ["page_id", "table_id", "row_idx", "header"]
-    if rule in ("first", "last"):
-        pick_by = F.min_by if rule == "first" else F.max_by
-        return cells.groupBy(*keys).agg(pick_by(F.struct("col_idx", "value"), F.col("col_idx")).alias("w")).select(
-            *keys, "w.col_idx", "w.value")
-    if rule == "suffix":
-        w = Window.partitionBy(*keys).orderBy("col_idx")
-        k = F.row_number().over(w) - 1
-        return cells.select(
-            "page_id", "table_id", "row_idx", F.concat("header", F.repeat(F.lit("2"), k)).alias("header"),
-            "col_idx", "value")
-    raise ValueError(f"unknown header rule {rule!r}")
-
-
-# -- documents --------------------------------------------------------------------------
-
 def row_maps(rows: Column, headers: Column, rule: str) -> Column:
     """Kept rows as maps of header to variant value, repeated headers resolved by ``rule``."""
     resolved = F.transform(named_rows(rows, headers, rule, data_cells), lambda r: resolve_cells(r["cells"]))

@@ -19,6 +19,7 @@ from statloom.operators import extract as X
 from statloom.operators.entities import (
     CATEGORIES, CLUB_PAGE_RE, LEAGUE_PAGE_RE, PLAYER_PAGE_RE,
 )
+from statloom.session import ensure_checkpoint_dir
 from statloom.sources.pages import current_pages
 from statloom.sources.tables import read_table
 
@@ -169,6 +170,27 @@ def surplus_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.surplus_cells(X.category_tables(facts))
 
 
+def find_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that the site's tables gained or lost between two crawls, with the share of tables that have each."""
+    ensure_checkpoint_dir(spark)
+    crawls = {"before": "web_pages", "after": "page_updates"}
+
+    def tables(crawl: str) -> DataFrame:
+        pages = current_pages(read_table(spark, data_dir, crawls[crawl])).where(X.page_entity("path").isNotNull())
+        return X.category_tables(parse_pages(pages)).select("entity", "category", F.lit(crawl).alias("crawl"), F.array_distinct("headers").alias("labels"))
+
+    found = tables("before").unionByName(tables("after")).groupBy("entity", "category", "crawl", "labels").agg(F.count(F.lit(1)).alias("n"))
+    found = found.checkpoint()
+    count = lambda crawl: F.coalesce(F.sum(F.when(F.col("crawl") == crawl, F.col("n"))), F.lit(0))
+    every = found.groupBy("entity", "category").agg(count("before").alias("all_before"), count("after").alias("all_after")).where("all_before > 0 AND all_after > 0")
+    labels = found.select("entity", "category", "crawl", "n", F.explode("labels").alias("label")).groupBy("entity", "category", "label").agg(
+        count("before").alias("tables_before"), count("after").alias("tables_after"))
+    return labels.join(every, ["entity", "category"]).select(
+        "entity", "category", "label", "tables_before", "tables_after", (F.col("tables_before") / F.col("all_before")).alias("share_before"),
+        (F.col("tables_after") / F.col("all_after")).alias("share_after"),
+        F.when(F.col("tables_before") == 0, "added").when(F.col("tables_after") == 0, "dropped").otherwise("kept").alias("change"))
+
+
 def _league_player_rows(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
     facts = parsed_pages(spark, data_dir, F.col("path").rlike(LEAGUE_PAGE_RE))
     tables = X.category_tables(facts).where(F.col("table_id") == "stats_standard")

@@ -14,16 +14,14 @@ def current_pages(web_pages: DataFrame, with_html: bool = True) -> DataFrame:
     """The latest successful fetch of each exact URL: status 200 with a body, latest
     ``fetched_at``, ties to the larger ``page_id``.
 
-    One grouped ``max_by`` with map-side partial aggregation, so a URL fetched very often
-    never lands whole in one task; the body travels only for the winning fetch of each
-    map partition. Adds ``path``.
+    The pages are picked by one grouped ``max_by`` over their ids, with partial aggregation before the shuffle. Bodies
+    take no part in it: they are read for the picked pages only. Adds ``path``.
     """
-    keep = ["page_id", "fetched_at"] + (["html"] if with_html else [])
     ok = web_pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    latest = ok.groupBy("url").agg(
-        F.max_by(F.struct(*keep), F.struct("fetched_at", "page_id")).alias("_p")
-    )
-    return latest.select("url", "_p.*").withColumn("path", url_path("url"))
+    latest = ok.groupBy("url").agg(F.max_by(F.struct("page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("_p")).select("url", "_p.*")
+    if with_html:
+        latest = ok.select("page_id", "html").join(latest, "page_id").select("url", "page_id", "fetched_at", "html")
+    return latest.withColumn("path", url_path("url"))
 
 
 def start_urls(spark: SparkSession, data_dir: str, spider: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@ for the test)."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from statloom.functions.html import page_facts, parse_pages
@@ -179,3 +180,15 @@ def test_suffixed_names_belong_to_columns(spark):
     assert cut == {k: v for k, v in whole.items() if k != "G"}
     doc = assemble_documents(facts, "league").select(F.size("stats.player_stats").alias("n")).first()
     assert doc["n"] == 2
+
+
+@pytest.mark.parametrize("section", ["<![x>", "<![weird[", "<![if IE]>", "<![CDATA[a]]>", "<!weird>"])
+def test_unknown_sections_lose_nothing_behind_them(section):
+    """A made-up page: the second link stands behind the section."""
+    facts = page_facts(f'<p><a href="/a">a</a>{section} > <a href="/b">b</a></p>')
+    assert facts["hrefs"] == ["/a", "/b"] and facts["ok"] and facts["error"] is None
+
+
+def test_links_deep_inside_header_cells_are_followed():
+    html = '<div id="all_stats_squads_standard"><table><tbody><tr><th><strong><a href="/x">x</a></strong></th><td><a href="/y">y</a></td></tr></tbody></table></div>'
+    assert [(x["region"], x["href"]) for x in page_facts(html)["links"]] == [("squad_row", "/x")]
