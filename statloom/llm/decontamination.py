@@ -5,7 +5,8 @@ become typed placeholders. Windows of five canonical words are then hash-joined
 benchmark. A window that is the same word for word always counts. Where values behind its placeholders were
 changed, they must fit: within one alignment of item and document, equal values in the item stand for
 equal values in the document. A copy passes, and so does a question asked again with other numbers; a
-chance match of placeholders doesn't. An item of fewer than five words is one window, and only its own words match:
+chance match of placeholders doesn't. A window of nothing but placeholders only matches the same values, or any five numbers in a
+row would do. An item of fewer than five words is one window, and only its own words match:
 with other values it would be found by chance.
 
 Scripts that put no spaces between words are cut into characters.
@@ -14,6 +15,7 @@ Everything runs as DataFrame functions; no text leaves its task.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,14 @@ def canonical_windows(df: DataFrame, text: str, keep: list[str], short: Iterable
     slot = lambda w: F.startswith(w, F.lit(SLOT))
     df = computed(df, "_plain", F.transform("_words", lambda w: F.xxhash64(F.when(slot(w), F.substring(w, 1, 2)).otherwise(w))))
     df = computed(df, "_behind", F.when(F.exists("_words", slot), F.transform("_words", lambda w: F.when(slot(w), F.xxhash64(w)).otherwise(F.lit(0).cast("bigint")))))
+
+    def window(i):
+        behind = [F.get("_behind", i + k) for k in range(WINDOW)]
+        no_word = reduce(lambda a, b: a & b, [F.coalesce(b, F.lit(0)) != 0 for b in behind])
+        return F.when(no_word, F.xxhash64(*behind)).otherwise(F.xxhash64(*(F.get("_plain", i + k) for k in range(WINDOW))))
+
     made = [runs("_plain", WINDOW, lambda i: F.struct(
-        i.alias("at"), F.lit(WINDOW).alias("length"), F.xxhash64(*(F.get("_plain", i + k) for k in range(WINDOW))).alias("window"),
+        i.alias("at"), F.lit(WINDOW).alias("length"), window(i).alias("window"),
         F.when(F.col("_behind").isNotNull(), F.slice("_behind", i + 1, WINDOW)).alias("slots")))]
     if short:
         df = computed(df, "_written", F.filter(F.transform("_words", lambda w: F.when(slot(w), F.substring(w, 3, 1 << 30)).otherwise(w)), lambda w: w != ""))

@@ -5,7 +5,8 @@ transitions) adds what is not: ``jo (at) mail.example``, or a phone number witho
 from spans that the patterns find in the corpus, as they are and rewritten in such ways.
 
 Addresses whose at sign is spelled out in brackets, or without them together with a dot, are read by rule as well:
-``jo {AT} mail.example``, ``jo at mail dot example``. They are added spans too.
+``jo {AT} mail.example``, ``jo at mail dot example``. They are added spans too. Their last part must look like a top-level
+domain, and an article before it speaks of a dot or a place: ``there at the dot com``, ``(at) noon.Then`` and ``[at] 3.50`` are prose.
 
 Every other kind holds a digit or an at sign, so only windows around those go to the tagger. Windows overlap by
 half, and each character takes its label from the window whose middle is nearest, so a span at the edge of a
@@ -40,6 +41,8 @@ _SPELLED_DOMAIN = re.compile(rf"[A-Za-z0-9-]+{_DOT}[A-Za-z0-9-]+(?:(?:\.|{_DOT})
 _ANY_DOMAIN = re.compile(rf"[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)+", re.IGNORECASE)
 _LOCAL_BEFORE = re.compile(rf"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]+{_DOT})+$", re.IGNORECASE)
 
+_NO_HOST = frozenset("a an the this that these those my your his her its our their any each every some no one".split())
+
 Span = tuple[str, int, int]
 
 
@@ -76,6 +79,12 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def is_domain(value: str) -> bool:
+    """Whether a domain with dots or words for them can be one, and isn't prose."""
+    labels = [x for x in re.split(r"[^A-Za-z0-9-]+", value) if x and x.lower() != "dot"]
+    return len(labels) > 1 and labels[0].lower() not in _NO_HOST and labels[-1].isalpha() and (labels[-1].islower() or labels[-1].isupper())
+
+
 def spelled_emails(text: str) -> list[Span]:
     """Addresses whose at sign is written as a word."""
     spans, end = [], 0
@@ -84,7 +93,7 @@ def spelled_emails(text: str) -> list[Span]:
         while start > end and text[start - 1] in _LOCAL:
             start -= 1
         domain = (_SPELLED_DOMAIN if at[0].strip().lower() == "at" else _ANY_DOMAIN).match(text, at.end())
-        if start < at.start() and domain:
+        if start < at.start() and domain and is_domain(domain[0]):
             lead = max(end, start - WINDOW)
             if more := _LOCAL_BEFORE.search(text[lead:start]):
                 start = lead + more.start()
@@ -138,9 +147,9 @@ def training_windows(text: str, spans: list[Span]) -> list[tuple[str, list[int]]
     return out
 
 
-def fit_tagger(docs: DataFrame, text: str = "text", fit_windows: int = 1500, epochs: int = 8) -> CharTagger | None:
-    """Learn from at most ``fit_windows`` windows of 64 characters, picked by hash over all texts; None
-    where the corpus has no span to learn from."""
+def fit_tagger(docs: DataFrame, text: str = "text", fit_windows: int = 1500, epochs: int = 8, fit_texts: int = 50_000) -> CharTagger | None:
+    """Learn from at most ``fit_windows`` windows of 64 characters, picked by hash from about ``fit_texts`` texts, which are
+    picked by hash from all; None where those have no span to learn from."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -148,7 +157,9 @@ def fit_tagger(docs: DataFrame, text: str = "text", fit_windows: int = 1500, epo
             yield pd.DataFrame(found, columns=["window", "labels"])
 
     short_batches(docs.sparkSession)
-    made = docs.select(text).mapInPandas(windows, "window string, labels array<int>")
+    count = max(docs.count(), 1)
+    chosen = docs.select(text).where(F.pmod(F.xxhash64(text), F.lit(count)) < fit_texts)
+    made = chosen.mapInPandas(windows, "window string, labels array<int>")
     rows = made.orderBy(F.xxhash64("window"), "window", "labels").limit(fit_windows).collect()
     if not any(max(r.labels) for r in rows):
         return None
@@ -158,7 +169,8 @@ def fit_tagger(docs: DataFrame, text: str = "text", fit_windows: int = 1500, epo
 def _readable(kind: str, value: str) -> bool:
     """Whether an added span can be of its kind at all."""
     if kind == "email":
-        return "@" not in value and bool(re.fullmatch(
+        at = _AT.search(value)
+        return "@" not in value and (not at or is_domain(value[at.end() :])) and bool(re.fullmatch(
             r"[\w.%+-]+(\s?[(\[{<]\s?(at)?\s?[)\]}>]?\s?[\w-]+(\s?[(\[{<]?(\.|dot)[)\]}>]?\s?[\w-]+)+|\sat\s[\w-]+(\sdot\s[\w-]+)+)", value, re.IGNORECASE))
     if kind == "ip":
         return bool(_IP.fullmatch(value)) and passes(kind, value)
@@ -221,8 +233,9 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger | None, text: str = "
             named = lambda spans: [{"kind": k, "start": a, "end": b} for k, a, b in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))]
             yield pd.DataFrame({"base": [named(s) for s in base], "every": [named(s) for s in every]})
 
-    return docs.withColumn("_found", find(F.col(text))).withColumns(
-        {"pattern_spans": F.col("_found.base"), "spans": F.col("_found.every")}).drop("_found")
+    found = max(docs.columns, key=len) + "_found"  # a name that no column has
+    return docs.withColumn(found, find(F.col(text))).withColumns(
+        {"pattern_spans": F.col(found)["base"], "spans": F.col(found)["every"]}).drop(found)
 
 
 def mask(docs: DataFrame, spans: str = "spans", text: str = "text") -> DataFrame:

@@ -122,6 +122,13 @@ def test_addresses_in_words_are_masked(spark):
     assert [masked[i] for i in range(4, 7)] == texts[4:]
 
 
+def test_prose_about_dots_and_places_is_left_alone(spark):
+    texts = ["I worked there at the dot com boom", "the price [at] 3.50 was low", "we meet (at) noon.Then we eat", "it ends at a dot there"]
+    docs = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id bigint, text string, _found string")
+    masked = personal_data.mask(personal_data.find_personal_data(docs, None)).collect()
+    assert [r.text for r in sorted(masked)] == texts and {r._found for r in masked} == {"kept"}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng, parts = random.Random(4), ["a", " ", "  ", "\n", "'s", "é", "12", ".", " ", "<|endoftext|>", "漢", " the", "naïve"]

@@ -219,3 +219,10 @@ def test_empty_tables(spark, docs):
     assert decontamination.find_items(docs, benchmark).count() == 0
     assert license_scan.find_licenses(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
+
+
+def test_a_list_of_numbers_only_matches_its_own_values(spark):
+    benchmark = spark.createDataFrame([(1, "2, 4, 6, 8, 10, 12"), (2, "Tom has 3 apples and buys 4 more apples at the shop")], "item_id bigint, text string")
+    texts = ["the scores were 31 22 14 9 77 yesterday", "go on: 2, 4, 6, 8, 10, 12 and so on", "Well, Ann has 5 apples and buys 9 more apples at the shop", "1 2 3 4 5 6 7 8 9"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, benchmark).collect()} == {(1, 1), (2, 2)}
