@@ -176,6 +176,22 @@ def test_license_notices(spark):
     assert got == {(1, "GPL-3.0"), (2, "MIT"), (2, "CC-BY-NC-4.0")}
 
 
+def test_full_texts_and_headers_are_told_apart(spark):
+    """Every text that comes with the library is found as itself alone: between other words, with some words changed, and beside each other."""
+    full = {name: text for name, text in license_scan.known_licenses() if len(text.split()) > 64}
+    headers = [(name, text) for name, text in license_scan.NOTICES if len(text.split()) > 30]
+    rows = [(f"{name} text", f"{prose(i, 700)} {text} {prose(i + 50, 90)}", {name}) for i, (name, text) in enumerate(full.items())]
+    rows += [(f"{name} changed", edited(text, 70), {name}) for name, text in full.items() if len(text.split()) > 500]
+    rows += [(f"{name} header {i}", f"/*\n * {text}\n */ {prose(i, 30)}", {name}) for i, (name, text) in enumerate(headers)]
+    rows += [("both", f"{headers[0][1]} {prose(7, 20)} {dict(headers)['AGPL-3.0']}", {headers[0][0], "AGPL-3.0"}),
+             ("all", " ".join(full.values()), set(full)), ("half", " ".join(full["Apache-2.0"].split()[:700]), set())]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id string, text string")
+    got = collections.defaultdict(set)
+    for r in license_scan.find_licenses(docs).collect():
+        got[r.doc_id].add(r.license)
+    assert {name: got[name] for name, _, _ in rows} == {name: expected for name, _, expected in rows}
+
+
 def filled(sizes, budget=1.5, repeats=2):
     """Targets by repeated sharing, as the rule is worded."""
     names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
