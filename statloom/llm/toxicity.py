@@ -69,12 +69,13 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(map(self.weights.get, sorted(present))), -30, 30))))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, ridge: float = 1e-4,
+def fit_logistic(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, times: np.ndarray, ridge: float = 1e-4,
                  fairness: float = 10.0, toxic_weight: float = 2.0, steps: int = 200) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log loss + ridge * |w|^2 + fairness * mean (swap . w)^2.
 
     Toxic texts are rarer and count ``toxic_weight`` times.
-    ``swapped`` has a row for each swap: the features it adds (1) and takes away (-1).
+    ``swapped`` has a row for each distinct swap: the features it adds (1) and takes away (-1). ``times`` says how many
+    texts make it.
     """
     if not len(y) or y.min() == y.max():
         share = (y.sum() + 0.5) / (len(y) + 1)
@@ -83,7 +84,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, swapped: np.ndarray, ridge: float
     share = np.where(y == 1, toxic_weight, 1.0) / len(y)
     penalty = np.diag(np.r_[np.full(x.shape[1], 2 * ridge), 0.0])
     if len(swapped):
-        penalty[:-1, :-1] += 2 * fairness * swapped.T @ swapped / len(swapped)
+        penalty[:-1, :-1] += 2 * fairness * swapped.T @ (swapped * times[:, None]) / times.sum()
     step = 1 / (0.25 * np.linalg.norm(x1.T @ (x1 * share[:, None]), 2) + np.linalg.norm(penalty, 2))
     w = v = np.zeros(x1.shape[1])
     for k in range(steps):  # accelerated gradient descent
@@ -138,15 +139,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", label:
     x, y = np.zeros((len(rows), len(index)), np.float64), np.array([r.y for r in rows], np.float64)
     for i, r in enumerate(rows):
         x[i, r.x] = 1
-    # Each named term, alone and swapped for the neutral word and for another term of its kind.
-    swaps = []
-    for word in [w.encode() for r in rows for w in r.named]:
-        for other in SWAPS[word]:
-            change = np.zeros(len(index))
-            change[[index[f] for f in word_features(word)]] -= 1
-            change[[index[f] for f in word_features(other)]] += 1
-            swaps.append(change)
-    w, bias = fit_logistic(x, y, np.array(swaps) if swaps else np.zeros((0, len(index))))
+    # Each named term, swapped for the neutral word and for another term of its kind. Texts that make the same swap share a row.
+    named = Counter(w.encode() for r in rows for w in r.named)
+    swaps = [(word, other) for word in sorted(named) for other in SWAPS[word]]
+    swapped = np.zeros((len(swaps), len(index)))
+    for change, (word, other) in zip(swapped, swaps, strict=True):
+        change[[index[f] for f in word_features(word)]] -= 1
+        change[[index[f] for f in word_features(other)]] += 1
+    w, bias = fit_logistic(x, y, swapped, np.array([named[word] for word, _ in swaps], np.float64))
     return ToxicityModel({f: float(w[i]) for f, i in index.items() if w[i]}, bias)
 
 
