@@ -192,3 +192,14 @@ def test_unknown_sections_lose_nothing_behind_them(section):
 def test_links_deep_inside_header_cells_are_followed():
     html = '<div id="all_stats_squads_standard"><table><tbody><tr><th><strong><a href="/x">x</a></strong></th><td><a href="/y">y</a></td></tr></tbody></table></div>'
     assert [(x["region"], x["href"]) for x in page_facts(html)["links"]] == [("squad_row", "/x")]
+
+
+def test_index_entries_have_a_link_and_the_text_behind_it(spark):
+    """A made-up country index page; paragraphs outside the section and in comments aren't entries."""
+    page = """<p><a href="/no">Outside</a></p><div class="section_content">
+      <p><a href="/en/players/aa11/A-B">A B</a> 2009-2021 &middot; FW</p>
+      <!-- <p><a href="/hidden">Hidden</a> 2010</p> -->
+      <p><b><a href="/en/players/bb22/C">C</a></b> 1999-2001<a href="/second">x</a></p><p>No link</p><p></p></div>"""
+    entries = X.extract_index_entries(facts_of(spark, [("/en/country/players/XXX/X-Players", page)])).orderBy("pos").collect()
+    assert [(r.pos, r.href, r.text) for r in entries] == [
+        (0, "/en/players/aa11/A-B", " 2009-2021 · FW"), (1, "/en/players/bb22/C", " 1999-2001"), (2, None, "No link"), (3, None, None)]
