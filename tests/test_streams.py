@@ -110,6 +110,24 @@ def test_collection_stream_equals_batch(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, batch.collect()))
 
 
+@pytest.fixture(scope="module")
+def tables_in_folders(spark):
+    """Small tables, each a folder of three files, as large ones are stored."""
+    folder = scratch()
+    for name in ("player_docs", "club_docs", "league_docs", "doc_messages"):
+        read_table(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def sorted_rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_collection_stream_reads_a_folder_of_files(spark, tables_in_folders):
+    got = streams.stream_collection(spark, tables_in_folders, out=scratch())
+    assert sorted_rows(got) == sorted_rows(read_table(spark, data_dir("sf0.001"), "player_docs"))
+
+
 def test_compaction_keeps_the_collections(spark):
     out = scratch()
     before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
