@@ -128,6 +128,11 @@ def test_collection_stream_reads_a_folder_of_files(spark, tables_in_folders):
     assert sorted_rows(got) == sorted_rows(read_table(spark, data_dir("sf0.001"), "player_docs"))
 
 
+def test_console_stream_reads_a_folder_of_files(spark, tables_in_folders):
+    got = streams.stream_console(spark, tables_in_folders, out=scratch())
+    assert sorted_rows(got) == sorted_rows(documents.flatten_info(spark, data_dir("sf0.001")))
+
+
 def test_compaction_keeps_the_collections(spark):
     out = scratch()
     before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
