@@ -133,6 +133,12 @@ def test_console_stream_reads_a_folder_of_files(spark, tables_in_folders):
     assert sorted_rows(got) == sorted_rows(documents.flatten_info(spark, data_dir("sf0.001")))
 
 
+def test_foreach_stream_reads_a_folder_of_files(spark, tables_in_folders):
+    got = streams.stream_foreach(spark, tables_in_folders, out=scratch())
+    players = read_table(spark, data_dir("sf0.001"), "player_docs").select("_id", F.col("info.ShortName").alias("ShortName"))
+    assert sorted_rows(got) == sorted_rows(players.distinct())
+
+
 def test_compaction_keeps_the_collections(spark):
     out = scratch()
     before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
