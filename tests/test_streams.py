@@ -139,6 +139,12 @@ def test_foreach_stream_reads_a_folder_of_files(spark, tables_in_folders):
     assert sorted_rows(got) == sorted_rows(players.distinct())
 
 
+def test_topic_streams_read_a_folder_of_files(spark, tables_in_folders):
+    got = streams.stream_topic(spark, tables_in_folders, out=scratch())
+    assert got.count() == read_table(spark, data_dir("sf0.001"), "doc_messages").where("topic = 'statbase.docs'").count()
+    assert as_dict(streams.ingest_documents(spark, tables_in_folders, out=scratch(), max_files_per_trigger=1)) == expected_collections(spark)
+
+
 def test_compaction_keeps_the_collections(spark):
     out = scratch()
     before = as_dict(streams.ingest_documents(spark, data_dir("sf0.001"), out=out, max_files_per_trigger=1))
