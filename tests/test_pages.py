@@ -3,9 +3,13 @@ for the test)."""
 
 from __future__ import annotations
 
+import gc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from statloom.functions import html as html_module
 from statloom.functions.html import page_facts, parse_pages
 from statloom.functions.urls import url_path
 from statloom.operators import extract as X
@@ -67,6 +71,26 @@ def facts_of(spark, pages):
     return parse_pages(df)
 
 
+def test_pages_are_parsed_in_slices_of_bounded_size():
+    htmls = ["a" * 40, None, "b" * 60, "c", "d" * 250, "", "e" * 99, "é"]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(8)), "html": htmls})
+    slices = [part.column("html").to_pylist() for part in html_module.page_slices(batch, 100)]
+    assert slices == [["a" * 40, None, "b" * 60], ["c"], ["d" * 250], ["", "e" * 99], ["é"]]
+    assert [part.num_rows for part in html_module.page_slices(batch.slice(0, 0), 100)] == [0]
+
+
+def test_a_parsed_page_leaves_no_tree_behind():
+    """Memory is free as soon as a page is done, not at the next collection of cycles."""
+    page_facts(PLAYER_PAGE)
+    gc.collect()
+    gc.disable()
+    try:
+        page_facts(PLAYER_PAGE)
+        assert not [x for x in gc.get_objects() if isinstance(x, html_module._Node)]
+    finally:
+        gc.enable()
+
+
 def test_parser_keeps_text_nodes_and_skips_comments():
     f = page_facts(PLAYER_PAGE)
     assert [t["table_id"] for t in f["tables"]] == ["stats_standard_dom_lg"]
