@@ -35,7 +35,7 @@ HEAPS = 0.9
 #: million meet at any size of corpus: about one in 10,000 shares its count with another.
 SHORTER = np.uint64(30)
 #: Words that are read in one go; a longer text is read in several places at once.
-STRETCH = 500
+STRETCH = 100
 COUNTS = "part int, block int, size int, keys binary, counts binary"
 
 def _pack(values: np.ndarray) -> bytes:
@@ -143,8 +143,10 @@ class Automaton:
         """Where a word leads from each state, and the weights of the arcs on the way."""
         states, weights, left = states.copy(), np.zeros(len(states)), np.arange(len(states))
         while len(left):
+            names = states[left] * self.words + words[left]
+            order = np.argsort(names)  # arcs that lie near each other are found faster one after another
+            left, names = left[order], names[order]
             at = states[left]
-            names = at * self.words + words[left]
             arc = np.searchsorted(self.arcs[:-1], names)
             found = self.arcs[arc] == names
             weights[left] += np.where(found, self.weights[arc], self.fail_weights[at])
