@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -91,3 +92,16 @@ def test_probabilities_of_all_words_add_up_to_one():
     words = [g[0] for g in plain.counts if len(g) == 1]
     for state in [(), *[g for g in plain.counts if len(g) < 3 and g[-1] is not None][:50]]:
         assert sum(plain.chance(state, w) for w in [*words, "unknown"]) == pytest.approx(1)
+
+
+def test_an_automaton_takes_bounded_memory_for_each_word():
+    """N-grams of each size are let go once the next longer ones have used them."""
+    words = np.random.default_rng(3).integers(1, 2**60, 300_000, dtype=np.uint64) % np.uint64(50_000)
+    lengths = np.full(300, 1000)
+    tracemalloc.start()
+    try:
+        lm_scoring.Automaton(lm_scoring.count_grams(words, lengths, np.ones(300, bool)), len(words), 50_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 230 * len(words)
